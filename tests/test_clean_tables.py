@@ -1,0 +1,21 @@
+"""Clean weather and air-quality tables against independent DuckDB SQL and literal cases."""
+
+from __future__ import annotations
+
+import importlib.resources as res
+
+from meteoflow.plans import clean
+from tests.oracle import assert_same_rows
+
+
+def _sql(name: str) -> str:
+    return res.files("meteoflow.plans").joinpath(name).read_text()
+
+
+def test_weather_clean_matches_sql(spark, sf001):
+    n = assert_same_rows(clean.weather_clean(spark, sf001), sf001, _sql("weather_clean.sql"))
+    assert n > 0
+
+
+def test_weather_clean_odd_rows(spark, odd):
+    assert_same_rows(clean.weather_clean(spark, odd), odd, _sql("weather_clean.sql"))
