@@ -16,6 +16,21 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def json_one_value_list(text: Column | str) -> Column:
+    """Text wrapped in brackets and parsed: ``array<variant>`` whose size is the number of values.
+
+    Callers that need the value more than once should project this first and apply
+    :func:`single_value` to the projected column, so each text is parsed once.
+    """
+    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit("]"))), "$", "array<variant>")
+
+
+def single_value(items: Column | str) -> Column:
+    """The only element of a :func:`json_one_value_list` result, else NULL."""
+    items = _c(items)
+    return F.when(F.size(items) == 1, F.get(items, 0))
+
+
 def parse_json_strict(text: Column | str) -> Column:
     """Parse text that holds exactly one JSON value into a VARIANT, else NULL.
 
@@ -23,9 +38,7 @@ def parse_json_strict(text: Column | str) -> Column:
     trailing characters, and for objects that repeat a key. ``try_parse_json`` alone stops after
     the first value, so the text is wrapped in brackets and must yield a one-element array.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit("]")))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.size(items) == 1, F.get(items, 0))
+    return single_value(json_one_value_list(text))
 
 
 def is_json_value(text: Column | str) -> Column:

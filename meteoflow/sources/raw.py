@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteoflow.functions.json import json_array
+from meteoflow.functions.json import json_one_value_list, single_value
 
 
 def flatten_batches(raw: DataFrame, text_col: str = "raw_json") -> DataFrame:
@@ -15,11 +15,9 @@ def flatten_batches(raw: DataFrame, text_col: str = "raw_json") -> DataFrame:
     counts from 0 in array order. Each raw row is parsed once; all field reads downstream work
     on the parsed VARIANT.
     """
-    return raw.select(
-        "batch_id",
-        "ingested_at",
-        F.posexplode(json_array(F.col(text_col))).alias("pos", "element"),
-    )
+    parsed = raw.select("batch_id", "ingested_at", json_one_value_list(F.col(text_col)).alias("_values"))
+    elements = F.try_variant_get(single_value("_values"), "$", "array<variant>")
+    return parsed.select("batch_id", "ingested_at", F.posexplode(elements).alias("pos", "element"))
 
 
 def distinct_batches(raw: DataFrame) -> DataFrame:

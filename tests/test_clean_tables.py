@@ -19,3 +19,12 @@ def test_weather_clean_matches_sql(spark, sf001):
 
 def test_weather_clean_odd_rows(spark, odd):
     assert_same_rows(clean.weather_clean(spark, odd), odd, _sql("weather_clean.sql"))
+
+
+def test_air_quality_clean_matches_sql(spark, sf001):
+    n = assert_same_rows(clean.air_quality_clean(spark, sf001), sf001, _sql("air_quality_clean.sql"))
+    assert n > 0
+
+
+def test_air_quality_clean_odd_rows(spark, odd):
+    assert_same_rows(clean.air_quality_clean(spark, odd), odd, _sql("air_quality_clean.sql"))
