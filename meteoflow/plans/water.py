@@ -2,26 +2,41 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from meteoflow.operators import resources, water
+from meteoflow.plans.common import append_and_read
+from meteoflow.session import broadcast_if_small, read_table, work_dir
+from meteoflow.sources.listing import extract_resource_cards
+from meteoflow.sources.sinks import append_table
 
-from meteoflow.operators import water
-from meteoflow.session import read_table
+WATER_TABLE = "HUBEAU_CLEAN"
 
 
 def _lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "locations"), read_table(spark, data_dir, "location_aliases")
 
 
-def water_quality_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HUBEAU_CLEAN: sample rows of monitored places; communes matched by containment."""
+def water_quality_clean_frame(spark: SparkSession, data_dir: str, mode: str = "contains") -> DataFrame:
+    """HUBEAU_CLEAN rows as a DataFrame: sample members only, communes matched to places."""
     locations, aliases = _lookups(spark, data_dir)
-    return water.water_quality_clean(read_table(spark, data_dir, "water_samples"), locations, aliases)
+    return water.water_quality_clean(read_table(spark, data_dir, "water_samples"), locations, aliases, mode=mode)
+
+
+def water_quality_clean(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Clean the sample rows of monitored places, append them to the water table at ``target``
+    (a fresh shared folder by default) and return the appended rows."""
+    target = target or work_dir(spark, WATER_TABLE)
+    _, stored = append_and_read(spark, water_quality_clean_frame(spark, data_dir), target)
+    return stored
 
 
 def water_quality_clean_exact_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HUBEAU_CLEAN where the commune must equal a place name (case-insensitive) to match."""
-    locations, aliases = _lookups(spark, data_dir)
-    return water.water_quality_clean(read_table(spark, data_dir, "water_samples"), locations, aliases, mode="exact")
+    """HUBEAU_CLEAN rows where the commune must equal a place name (case-insensitive)."""
+    return water_quality_clean_frame(spark, data_dir, mode="exact")
 
 
 def match_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +48,44 @@ def match_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def water_archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive members: whether they hold sample rows, with row and distinct-sample counts."""
     return water.archive_inventory(read_table(spark, data_dir, "water_samples"))
+
+
+def _cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract_resource_cards(read_table(spark, data_dir, "resource_pages"))
+
+
+def resource_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download cards of the stored listing pages: title, update line and date, link."""
+    return _cards(spark, data_dir).drop("card_text")
+
+
+def last_loaded_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest load time and number of loads of each table in the load log."""
+    return resources.last_loaded_at(read_table(spark, data_dir, "load_log"))
+
+
+def resource_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive cards updated after the water table's last load, without department files or PDFs."""
+    since = resources.load_cutoff(read_table(spark, data_dir, "load_log"), WATER_TABLE)
+    fresh = resources.select_fresh_resources(_cards(spark, data_dir), since)
+    return fresh.select("page_id", "card_pos", "title", "updated_on", "link")
+
+
+def water_refresh(spark: SparkSession, data_dir: str, target: str | None = None, clock=None) -> DataFrame:
+    """The scheduled water job.
+
+    Takes the cut-off from the load log, selects archives whose cards are fresh, cleans and
+    matches their sample rows, appends them to the water table at ``target`` and records the
+    load time and row count in a load log beside it. Returns the appended rows.
+    """
+    target = target or work_dir(spark, WATER_TABLE)
+    since = resources.load_cutoff(read_table(spark, data_dir, "load_log"), WATER_TABLE)
+    titles = resources.select_fresh_resources(_cards(spark, data_dir), since).select(F.col("title").alias("archive")).distinct()
+    samples = read_table(spark, data_dir, "water_samples").join(broadcast_if_small(titles), "archive", "left_semi")
+    locations, aliases = _lookups(spark, data_dir)
+    rows = water.water_quality_clean(samples, locations, aliases)
+    n, stored = append_and_read(spark, rows, f"{target}/{WATER_TABLE}")
+    now = (clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))()
+    log = spark.createDataFrame([(WATER_TABLE, now, n)], "table_name string, loaded_at timestamp_ntz, n_rows bigint")
+    append_table(log, f"{target}/load_log")
+    return stored

@@ -49,3 +49,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Serialize the functions of ``module_name`` by value when Spark sends them to Python workers.
+
+    Executors then need no copy of this package for the few steps that run Python per batch
+    (HTML listing, ZIP members, HTTP fetches).
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
