@@ -12,13 +12,20 @@ from meteoflow.session import read_table, work_dir
 from meteoflow.sources.http import fetch_responses
 from meteoflow.sources.sinks import append_table
 
-# Base addresses of the air-quality and weather APIs.
-AQ_BASE = "https://api.waqi.info"
-OW_BASE = "https://api.openweathermap.org"
+# Session settings naming the base addresses of the air-quality and weather APIs; the
+# defaults are placeholders in the reserved ".test" domain until a deployment sets them.
+AQ_BASE_SETTING, AQ_BASE_DEFAULT = "meteoflow.api.aqBase", "https://aq.test"
+OW_BASE_SETTING, OW_BASE_DEFAULT = "meteoflow.api.owBase", "https://ow.test"
 
 
-def build_requests(spark: SparkSession, data_dir: str, aq_base: str = AQ_BASE, ow_base: str = OW_BASE) -> DataFrame:
+def api_bases(spark: SparkSession) -> tuple[str, str]:
+    """(air-quality base, weather base) from the session settings."""
+    return spark.conf.get(AQ_BASE_SETTING, AQ_BASE_DEFAULT), spark.conf.get(OW_BASE_SETTING, OW_BASE_DEFAULT)
+
+
+def build_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request list: one request per monitored place and endpoint, without access keys."""
+    aq_base, ow_base = api_bases(spark)
     return col.build_requests(read_table(spark, data_dir, "locations"), aq_base, ow_base)
 
 

@@ -79,6 +79,6 @@ def fetch_responses(
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
-    seq = F.row_number().over(Window.partitionBy("endpoint").orderBy("ord")).cast("int")
+    seq = (F.row_number().over(Window.partitionBy("endpoint").orderBy("ord")) - 1).cast("int")
     numbered = requests.select("ord", "name", "endpoint", "url", seq.alias("seq"), F.lit(batch_id).cast("bigint").alias("batch_id"))
     return numbered.repartition(partitions).mapInPandas(_fetch(transport, timeout, min_interval, key_params or {}), RESPONSE_SCHEMA)
