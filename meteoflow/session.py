@@ -62,3 +62,20 @@ def ship_with_tasks(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def spread_small_input(df: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields too few partitions.
+
+    A small table stored as one file (one row group) is scanned by one task, which would
+    also do all the CPU-heavy work that follows (JSON parsing). When the scan has fewer than
+    ``min_share`` of the default parallelism, rows are redistributed round-robin; large
+    inputs already have many splits and pass through untouched, so no shuffle is added there.
+    """
+    spark = df.sparkSession
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if parts < cores * min_share else df

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.functions.json import json_one_value_list, single_value
+from meteoflow.session import spread_small_input
 
 
 def flatten_batches(raw: DataFrame, text_col: str = "raw_json") -> DataFrame:
@@ -15,7 +16,8 @@ def flatten_batches(raw: DataFrame, text_col: str = "raw_json") -> DataFrame:
     counts from 0 in array order. Each raw row is parsed once; all field reads downstream work
     on the parsed VARIANT.
     """
-    parsed = raw.select("batch_id", "ingested_at", json_one_value_list(F.col(text_col)).alias("_values"))
+    rows = spread_small_input(raw.select("batch_id", "ingested_at", text_col))
+    parsed = rows.select("batch_id", "ingested_at", json_one_value_list(F.col(text_col)).alias("_values"))
     elements = F.try_variant_get(single_value("_values"), "$", "array<variant>")
     return parsed.select("batch_id", "ingested_at", F.posexplode(elements).alias("pos", "element"))
 
