@@ -1,10 +1,10 @@
--- Clean air-quality table computed independently in DuckDB SQL (session time zone UTC).
+-- Typed air-quality candidates (one per array element, before deduplication), in DuckDB SQL.
 WITH el AS (
     SELECT batch_id, ingested_at, pos, json_extract(raw_json, '$[' || pos || ']') AS e
     FROM (
         SELECT batch_id, ingested_at, raw_json,
                unnest(range(CAST(json_array_length(raw_json) AS BIGINT))) AS pos
-        FROM aqicn_raw
+        FROM {raw}
         WHERE json_valid(raw_json) AND json_type(raw_json) = 'ARRAY'
     )
 ), typed AS (
@@ -35,6 +35,5 @@ WITH el AS (
         json_extract_string(e, '$.data.time.iso') AS time_iso
     FROM el
 )
-SELECT station_id, dt, make_timestamp(dt * 1000000) AS dt_utc, timezone('Europe/Paris', make_timestamp(dt * 1000000)::TIMESTAMPTZ) AS dt_paris, status, aqi, dominent_pol, city_name, city_url, city_location, lat, lon, iaqi_co, iaqi_no2, iaqi_o3, iaqi_pm10, iaqi_pm25, iaqi_so2, iaqi_temp, iaqi_humidity, iaqi_pressure, iaqi_wind, iaqi_wind_gust, time_str, tz_offset, time_iso
+SELECT batch_id, ingested_at, pos, station_id, dt, make_timestamp(dt * 1000000) AS dt_utc, timezone('Europe/Paris', make_timestamp(dt * 1000000)::TIMESTAMPTZ) AS dt_paris, status, aqi, dominent_pol, city_name, city_url, city_location, lat, lon, iaqi_co, iaqi_no2, iaqi_o3, iaqi_pm10, iaqi_pm25, iaqi_so2, iaqi_temp, iaqi_humidity, iaqi_pressure, iaqi_wind, iaqi_wind_gust, time_str, tz_offset, time_iso
 FROM typed
-QUALIFY row_number() OVER (PARTITION BY station_id, dt ORDER BY ingested_at, batch_id, pos) = 1

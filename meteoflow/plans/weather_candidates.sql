@@ -1,10 +1,10 @@
--- Clean weather table computed independently in DuckDB SQL (session time zone UTC).
+-- Typed weather candidates (one per array element, before deduplication), in DuckDB SQL.
 WITH el AS (
     SELECT batch_id, ingested_at, pos, json_extract(raw_json, '$[' || pos || ']') AS e
     FROM (
         SELECT batch_id, ingested_at, raw_json,
                unnest(range(CAST(json_array_length(raw_json) AS BIGINT))) AS pos
-        FROM weather_raw
+        FROM {raw}
         WHERE json_valid(raw_json) AND json_type(raw_json) = 'ARRAY'
     )
 ), typed AS (
@@ -42,7 +42,7 @@ WITH el AS (
         json_extract_string(e, '$.base') AS base_source
     FROM el
 )
-SELECT dt,
+SELECT batch_id, ingested_at, pos, dt,
     make_timestamp(dt * 1000000) AS dt_utc,
     timezone('Europe/Paris', make_timestamp(dt * 1000000)::TIMESTAMPTZ) AS dt_utc_plus2,
     latitude, longitude, weather_id, weather_main, weather_description, weather_icon,
@@ -51,4 +51,3 @@ SELECT dt,
     make_timestamp(sunrise_s * 1000000) AS sunrise, make_timestamp(sunset_s * 1000000) AS sunset,
     timezone_offset, city_id, city_name, status_code, base_source
 FROM typed
-QUALIFY row_number() OVER (PARTITION BY city_id, dt ORDER BY ingested_at, batch_id, pos) = 1

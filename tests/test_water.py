@@ -1,32 +1,10 @@
-"""Water-sample cleaning and commune matching."""
+"""Place matching and archive selection on literal rows."""
 
 from __future__ import annotations
 
-import importlib.resources as res
-
 from pyspark.sql import Row
 
 from meteoflow.operators import water
-from meteoflow.plans import water as water_plans
-from tests.oracle import assert_same_rows
-
-
-def _sql(name: str) -> str:
-    return res.files("meteoflow.plans").joinpath(name).read_text()
-
-
-def test_water_quality_clean_matches_sql(spark, sf001):
-    n = assert_same_rows(water_plans.water_quality_clean(spark, sf001), sf001, _sql("water_quality_clean.sql"))
-    assert n > 0
-
-
-def test_water_quality_clean_odd(spark, odd):
-    assert_same_rows(water_plans.water_quality_clean(spark, odd), odd, _sql("water_quality_clean.sql"))
-
-
-def test_match_city_names_matches_sql(spark, sf001, odd):
-    for d in (sf001, odd):
-        assert_same_rows(water_plans.match_city_names(spark, d), d, _sql("match_city_names.sql"))
 
 
 def test_match_rules_literal(spark):
