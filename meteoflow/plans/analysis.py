@@ -8,19 +8,38 @@ from pyspark.sql import functions as F
 from meteoflow.operators import audit, profiling, snapshots
 from meteoflow.operators.air_quality import AIR_QUALITY_KEY
 from meteoflow.plans.clean import air_quality_clean_frame, weather_clean_frame
+from meteoflow.plans.common import replace_and_read
 from meteoflow.plans.water import water_quality_clean_frame
-from meteoflow.session import read_table
+from meteoflow.session import read_table, work_dir
+
+
+def stored_clean_tables(spark: SparkSession, data_dir: str, names: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
+    """The clean tables under their warehouse names, each built once and stored.
+
+    Profiles read a table several times (moments and quartiles, bounds and counts, one branch
+    per table); reading the stored Parquet lets each branch scan only its columns instead of
+    parsing the raw JSON again. DIM_CITY is derived from the stored weather table.
+    """
+    names = names or ("WEATHER_CLEAN", "AQICN_CLEAN", "HUBEAU_CLEAN", "DIM_CITY")
+    out = work_dir(spark, "CLEAN")
+    builders = {
+        "WEATHER_CLEAN": lambda: weather_clean_frame(spark, data_dir),
+        "AQICN_CLEAN": lambda: air_quality_clean_frame(spark, data_dir),
+        "HUBEAU_CLEAN": lambda: water_quality_clean_frame(spark, data_dir),
+    }
+    tables: dict[str, DataFrame] = {}
+    for name in names:
+        if name == "DIM_CITY":
+            weather = tables.get("WEATHER_CLEAN") or replace_and_read(spark, builders["WEATHER_CLEAN"](), f"{out}/WEATHER_CLEAN")
+            tables[name] = replace_and_read(spark, snapshots.build_dim_city(weather), f"{out}/DIM_CITY")
+        else:
+            tables[name] = replace_and_read(spark, builders[name](), f"{out}/{name}")
+    return tables
 
 
 def clean_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The four clean tables under their warehouse names."""
-    weather = weather_clean_frame(spark, data_dir)
-    return {
-        "WEATHER_CLEAN": weather,
-        "AQICN_CLEAN": air_quality_clean_frame(spark, data_dir),
-        "HUBEAU_CLEAN": water_quality_clean_frame(spark, data_dir),
-        "DIM_CITY": snapshots.build_dim_city(weather),
-    }
+    """The four clean tables under their warehouse names, stored once (see above)."""
+    return stored_clean_tables(spark, data_dir)
 
 
 def weather_latest_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,33 +82,32 @@ def missing_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Min, max and mean of each numeric column of the clean weather and air-quality tables."""
-    tables = {"WEATHER_CLEAN": weather_clean_frame(spark, data_dir), "AQICN_CLEAN": air_quality_clean_frame(spark, data_dir)}
-    return _per_table(tables, profiling.value_ranges)
+    return _per_table(stored_clean_tables(spark, data_dir, ("WEATHER_CLEAN", "AQICN_CLEAN")), profiling.value_ranges)
 
 
 def temperature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten equal-width bins of clean weather temperatures, empty bins included."""
-    return profiling.histogram(weather_clean_frame(spark, data_dir), "temperature", 10)
+    return profiling.histogram(stored_clean_tables(spark, data_dir, ("WEATHER_CLEAN",))["WEATHER_CLEAN"], "temperature", 10)
 
 
 def aqi_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten equal-width bins of clean air-quality index values, empty bins included."""
-    return profiling.histogram(air_quality_clean_frame(spark, data_dir), "aqi", 10)
+    return profiling.histogram(stored_clean_tables(spark, data_dir, ("AQICN_CLEAN",))["AQICN_CLEAN"], "aqi", 10)
 
 
 def describe_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, standard deviation, min, exact quartiles and max of each numeric weather column."""
-    return profiling.describe_numeric(weather_clean_frame(spark, data_dir))
+    return profiling.describe_numeric(stored_clean_tables(spark, data_dir, ("WEATHER_CLEAN",))["WEATHER_CLEAN"])
 
 
 def describe_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, standard deviation, min, exact quartiles and max of each numeric air-quality column."""
-    return profiling.describe_numeric(air_quality_clean_frame(spark, data_dir))
+    return profiling.describe_numeric(stored_clean_tables(spark, data_dir, ("AQICN_CLEAN",))["AQICN_CLEAN"])
 
 
 def describe_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather summary statistics with approximate quartiles, for inputs too large to sort."""
-    return profiling.describe_numeric(weather_clean_frame(spark, data_dir), exact=False)
+    return profiling.describe_numeric(stored_clean_tables(spark, data_dir, ("WEATHER_CLEAN",))["WEATHER_CLEAN"], exact=False)
 
 
 def duplicate_observations(spark: SparkSession, data_dir: str) -> DataFrame:

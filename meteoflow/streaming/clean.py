@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,11 +29,20 @@ from meteoflow.operators import weather as wx
 RAW_SCHEMA = "batch_id bigint, ingested_at timestamp_ntz, raw_json string"
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before the first micro-batch has written it.
+
+    Only a missing (or still empty) folder counts as "no table"; any other read error fails
+    the micro-batch, so a table that exists is never mistaken for an empty one.
+    """
+    try:
+        df = spark.read.parquet(path)
+        df.schema
+        return df
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def _read_stream(spark: SparkSession, source: str, schema, max_files: int | None) -> DataFrame:
@@ -66,14 +76,12 @@ def stream_clean(
     table equals a full rebuild for any batch boundaries. The target scan is limited to the
     micro-batch's observation-time range plus NULL times, which Parquet statistics prune.
     """
-    session = spark
-
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         candidates = model(batch).persist()
         try:
-            if _table_exists(session, target):
+            existing = _stored_table(batch.sparkSession, target)
+            if existing is not None:
                 lo, hi = candidates.agg(F.min("dt"), F.max("dt")).first()
-                existing = session.read.parquet(target)
                 if lo is not None:
                     existing = existing.where(F.col("dt").between(lo, hi) | F.col("dt").isNull())
                 else:
