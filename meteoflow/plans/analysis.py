@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflow.operators import audit, profiling, snapshots
+from meteoflow.operators import audit, profiling, snapshots, summaries
 from meteoflow.operators.air_quality import AIR_QUALITY_KEY
 from meteoflow.plans.clean import air_quality_clean_frame, weather_clean_frame
 from meteoflow.plans.common import replace_and_read
@@ -120,3 +120,13 @@ def raw_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     weather = audit.raw_batch_audit(read_table(spark, data_dir, "weather_raw"), "weather", "$.dt")
     air = audit.raw_batch_audit(read_table(spark, data_dir, "aqicn_raw"), "aqicn", "$.data.time.v")
     return weather.unionByName(air)
+
+
+def water_conformity_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly drinking-water conformity per monitored place: samples checked and non-conforming."""
+    return summaries.water_conformity(water_quality_clean_frame(spark, data_dir))
+
+
+def daily_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily weather per API city id in local time: temperature range and mean, humidity, rain."""
+    return summaries.daily_weather(weather_clean_frame(spark, data_dir))

@@ -227,6 +227,26 @@ SELECT batch_id, pos, idx, CAST(j AS INTEGER) AS attr_pos,
 FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(e, '$.data.attributions'), 0) AS BIGINT))) AS j FROM ok)
 """
 
+WATER_CONFORMITY_BY_CITY_SQL = f"""
+WITH w AS ({WATER_QUALITY_CLEAN_SQL}),
+d AS (SELECT *, date_trunc('month', coalesce(TRY_STRPTIME(DATE_PLV, '%Y-%m-%d'), TRY_STRPTIME(DATE_PLV, '%d/%m/%Y')))::DATE AS month FROM w)
+SELECT CITY_NAME, month, count(*) AS n_samples,
+       count(CONFORMITE_BACT) AS n_bact_checked, count(*) FILTER (WHERE CONFORMITE_BACT = 'N') AS n_bact_nonconform,
+       count(CONFORMITE_CHIM) AS n_chim_checked, count(*) FILTER (WHERE CONFORMITE_CHIM = 'N') AS n_chim_nonconform,
+       CASE WHEN count(CONFORMITE_BACT) > 0 THEN count(*) FILTER (WHERE CONFORMITE_BACT = 'N') * 100.0 / count(CONFORMITE_BACT) END AS pct_bact_nonconform,
+       CASE WHEN count(CONFORMITE_CHIM) > 0 THEN count(*) FILTER (WHERE CONFORMITE_CHIM = 'N') * 100.0 / count(CONFORMITE_CHIM) END AS pct_chim_nonconform
+FROM d GROUP BY CITY_NAME, month
+"""
+
+DAILY_WEATHER_SUMMARY_SQL = f"""
+SELECT city_id, CAST(dt_utc_plus2 AS DATE) AS local_date, arg_max(city_name, dt) AS city_name, count(*) AS n_obs,
+       min(temperature) AS temp_min, max(temperature) AS temp_max, avg(temperature) AS temp_mean,
+       avg(humidity) AS humidity_mean, sum(rain_1h) AS rain_1h_total
+FROM ({WEATHER_CLEAN_SQL}) AS w
+WHERE city_id IS NOT NULL AND dt IS NOT NULL
+GROUP BY city_id, CAST(dt_utc_plus2 AS DATE)
+"""
+
 # Query name → reference SQL, for the queries whose result SQL states exactly.
 BY_QUERY = {
     "weather_clean": WEATHER_CLEAN_SQL,
@@ -252,4 +272,6 @@ BY_QUERY = {
     "explode_pollutants": EXPLODE_POLLUTANTS_SQL,
     "explode_forecast": EXPLODE_FORECAST_SQL,
     "explode_attributions": EXPLODE_ATTRIBUTIONS_SQL,
+    "water_conformity_by_city": WATER_CONFORMITY_BY_CITY_SQL,
+    "daily_weather_summary": DAILY_WEATHER_SUMMARY_SQL,
 }

@@ -33,6 +33,8 @@ JOBS = {
     "explode_pollutants": stations.explode_pollutants,
     "explode_forecast": stations.explode_forecast,
     "explode_attributions": stations.explode_attributions,
+    "water_conformity_by_city": analysis.water_conformity_by_city,
+    "daily_weather_summary": analysis.daily_weather_summary,
 }
 
 
