@@ -11,7 +11,7 @@ from meteoflow.operators import resources, water
 from meteoflow.plans.common import append_and_read
 from meteoflow.session import broadcast_if_small, read_table, work_dir
 from meteoflow.sources.listing import extract_resource_cards
-from meteoflow.sources.sinks import append_table
+from meteoflow.sources.sinks import append_table, materialize_table
 
 WATER_TABLE = "HUBEAU_CLEAN"
 
@@ -75,8 +75,12 @@ def water_refresh(spark: SparkSession, data_dir: str, target: str | None = None,
     """The scheduled water job.
 
     Takes the cut-off from the load log, selects archives whose cards are fresh, cleans and
-    matches their sample rows, appends them to the water table at ``target`` and records the
-    load time and row count in a load log beside it. Returns the appended rows.
+    matches their sample rows and loads them into the water table at ``target``, then records
+    the load time and row count in a load log beside it. Returns the loaded rows.
+
+    Each load goes to its own folder named after its cut-off and replaces that folder, so a
+    run repeated before its log entry is written (after a crash, say) loads the same archives
+    again without doubling rows; the next run starts from the new cut-off.
     """
     target = target or work_dir(spark, WATER_TABLE)
     since = resources.load_cutoff(read_table(spark, data_dir, "load_log"), WATER_TABLE)
@@ -84,8 +88,10 @@ def water_refresh(spark: SparkSession, data_dir: str, target: str | None = None,
     samples = read_table(spark, data_dir, "water_samples").join(broadcast_if_small(titles), "archive", "left_semi")
     locations, aliases = _lookups(spark, data_dir)
     rows = water.water_quality_clean(samples, locations, aliases)
-    n, stored = append_and_read(spark, rows, f"{target}/{WATER_TABLE}")
+    load_id = since.strftime("%Y%m%dT%H%M%S%f") if since else "initial"
+    load_dir = f"{target}/{WATER_TABLE}/_load={load_id}"
+    n = materialize_table(rows, load_dir)
     now = (clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))()
     log = spark.createDataFrame([(WATER_TABLE, now, n)], "table_name string, loaded_at timestamp_ntz, n_rows bigint")
     append_table(log, f"{target}/load_log")
-    return stored
+    return spark.read.parquet(load_dir)
