@@ -53,18 +53,43 @@ def _moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return row.select(F.inline(F.array(*[F.col(c) for c in cols])))
 
 
-def _exact_quartiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
+def _exact_quartiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], buckets: int = 64) -> DataFrame:
     """Exact quantiles by linear interpolation at position (n-1)·p of the sorted values.
 
-    Values are first counted per distinct value (a partial aggregation that shrinks repeated
-    readings before the shuffle); a running sum over each column's sorted distinct values then
-    gives every value's rank range, and the quantiles are read off in one more aggregation.
-    Sorting spills to disk, so no column's values must fit in memory.
+    Fully distributed, so no column's values meet in one task:
+
+    1. count rows per distinct value (a partial aggregation that shrinks repeated readings);
+    2. cut each column's distinct values into about ``buckets`` value ranges at approximate
+       quantiles, and total the rows per range, which gives every range's rank offset;
+    3. sort only the ranges that hold a wanted rank and read the values at those ranks.
+
+    The per-range table has at most ``len(cols) × buckets`` rows, which bounds what is
+    broadcast back to the value counts.
     """
     counts = _long_values(df, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("k"))
-    w_all = Window.partitionBy("column_name")
-    w_run = w_all.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.select("column_name", "value", F.sum("k").over(w_run).alias("cum"), F.sum("k").over(w_all).alias("n"))
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = counts.groupBy("column_name").agg(F.percentile_approx("value", cuts, 10_000).alias("_bounds"))
+    bucketed = counts.join(F.broadcast(bounds), "column_name").select(
+        "column_name", "value", "k", F.size(F.filter("_bounds", lambda b: b <= F.col("value"))).alias("bucket")
+    )
+    per_bucket = bucketed.groupBy("column_name", "bucket").agg(F.sum("k").alias("rows"))
+    w_col = Window.partitionBy("column_name")
+    before = per_bucket.select(
+        "column_name", "bucket", "rows",
+        (F.sum("rows").over(w_col.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("rows")).alias("offset"),
+        F.sum("rows").over(w_col).alias("n"),
+    )
+    # Ranks (0-based) each quantile needs: floor((n-1)p) and the one after it.
+    ranks = [F.floor((F.col("n") - 1) * F.lit(p)) + d for p in probs for d in (0, 1)]
+    holds = None
+    for r in ranks:
+        h = (r >= F.col("offset")) & (r < F.col("offset") + F.col("rows"))
+        holds = h if holds is None else holds | h
+    wanted = before.where(holds)
+    chunk = Window.partitionBy("column_name", "bucket").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = bucketed.join(F.broadcast(wanted), ["column_name", "bucket"]).select(
+        "column_name", "value", "n", (F.col("offset") + F.sum("k").over(chunk)).alias("cum")
+    )
     aggs = []
     for i, p in enumerate(probs):
         pos = (F.col("n") - 1) * F.lit(p)

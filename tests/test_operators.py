@@ -167,3 +167,16 @@ def test_concat_by_name(spark):
     assert got == [(1, "x"), (2, "y"), (2, "y"), (3, None)]
     with pytest.raises(ValueError):
         concat_by_name([])
+
+
+def test_describe_many_distinct_values_against_numpy(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(11)
+    vals = list(rng.normal(0, 100, 3000).round(3)) + [42.0] * 1500 + list(rng.integers(-5, 5, 500).astype(float))
+    df = spark.createDataFrame([(float(v), int(i % 7)) for i, v in enumerate(vals)], "x double, g long").repartition(5)
+    rows = {r.column_name: r for r in profiling.describe_numeric(df).collect()}
+    q = np.quantile(vals, [0.25, 0.5, 0.75])
+    assert [rows["x"].q25, rows["x"].q50, rows["x"].q75] == pytest.approx(list(q))
+    qg = np.quantile([i % 7 for i in range(len(vals))], [0.25, 0.5, 0.75])
+    assert [rows["g"].q25, rows["g"].q50, rows["g"].q75] == pytest.approx(list(qg))
