@@ -27,3 +27,8 @@ def aqi_band_color(aqi: Column | str, bands=AQI_BANDS, top=AQI_TOP_BAND) -> Colu
 def aqi_band_label(aqi: Column | str, bands=AQI_BANDS, top=AQI_TOP_BAND) -> Column:
     """Label of the AQI band: Bon, Modéré, Mauvais or Très mauvais; NULL stays NULL."""
     return _band(F.col(aqi) if isinstance(aqi, str) else aqi, 1, bands, top)
+
+
+def aqi_band(aqi: Column | str, bands=AQI_BANDS, top=AQI_TOP_BAND) -> Column:
+    """``struct<color, label>`` of the AQI band; NULL AQI gives NULL fields."""
+    return F.struct(aqi_band_color(aqi, bands, top).alias("color"), aqi_band_label(aqi, bands, top).alias("label"))

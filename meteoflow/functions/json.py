@@ -93,3 +93,13 @@ def is_text(v: Column | str) -> Column:
 def json_roundtrip(text: Column | str) -> Column:
     """Parse JSON text and serialize it again; NULL when the text is not one JSON value."""
     return F.to_json(parse_json_strict(text))
+
+
+def json_path(v: Column | str, path: str, type_: str) -> Column:
+    """Value at ``path`` (nested field, array index or quoted key such as ``$.rain["1h"]``)
+    with a strict cast; NULL when absent or not convertible. Integer types round half away
+    from zero instead of truncating."""
+    if type_.lower() in ("bigint", "long", "int", "integer"):
+        out = jlong(v, path)
+        return out if type_.lower() in ("bigint", "long") else out.try_cast("int")
+    return jget(v, path, type_)

@@ -71,3 +71,12 @@ def parse_french_date(line: Column | str) -> Column:
     ok = day.rlike("^[0-9]{1,2}$") & year.rlike("^[0-9]{4}$") & month_no.isNotNull()
     text = F.concat_ws("-", year, month_no.cast("string"), day)
     return F.when(ok, F.try_to_timestamp(text, F.lit("yyyy-M-d")).cast("date"))
+
+
+def parse_iso_time(text: Column | str, kind: str = "instant") -> Column:
+    """ISO text to an instant (``kind="instant"``, offset applied) or a date (``kind="date"``)."""
+    if kind == "instant":
+        return parse_iso_instant(text)
+    if kind == "date":
+        return parse_iso_date(text)
+    raise ValueError(f"unknown kind {kind!r}")

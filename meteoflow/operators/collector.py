@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoflow.functions.bands import aqi_band_color, aqi_band_label
@@ -49,12 +49,13 @@ def _succeeded():
     return (F.col("http_status") == 200) & F.col("payload").isNotNull()
 
 
-def validate_responses(responses: DataFrame) -> DataFrame:
-    """Accepted flag and rejection reason per response, rules applied in order.
+def with_validation(responses: DataFrame) -> DataFrame:
+    """All response columns plus ``payload``, ``accepted``, ``reason`` and ``detail``.
 
-    ``http_error`` (status NULL or not 200; detail the error text), ``invalid_json`` (not
-    exactly one JSON value, or a repeated key), ``status_not_ok`` (air quality whose top-level
-    status is not the text 'ok'; detail its message, else 'Status not OK').
+    Rules apply in order: ``http_error`` (status NULL or not 200; detail the error text),
+    ``invalid_json`` (not exactly one JSON value, or a repeated key), ``status_not_ok``
+    (air quality whose top-level status is not the text 'ok'; detail its message when that is
+    text, else 'Status not OK').
     """
     r = with_body(responses)
     status_ok = F.coalesce(jstr("payload", "$.status") == F.lit("ok"), F.lit(False)) & F.coalesce(
@@ -73,7 +74,20 @@ def validate_responses(responses: DataFrame) -> DataFrame:
         .when((F.col("source") == "aqicn") & ~status_ok,
               F.when(message_is_text, jstr("payload", "$.message")).otherwise(F.lit("Status not OK")))
     )
-    return r.select("source", "batch_id", "seq", "city", reason.isNull().alias("accepted"), reason.alias("reason"), detail.alias("detail"))
+    return r.select("*", reason.isNull().alias("accepted"), reason.alias("reason"), detail.alias("detail"))
+
+
+def validate_responses(responses: DataFrame) -> DataFrame:
+    """``source, batch_id, seq, city, accepted, reason, detail`` per response (see
+    :func:`with_validation`)."""
+    return with_validation(responses).select("source", "batch_id", "seq", "city", "accepted", "reason", "detail")
+
+
+def split_valid_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(accepted, rejected)`` responses; rejected rows carry ``reason`` and ``detail``."""
+    v = with_validation(responses)
+    cols = responses.columns
+    return v.where("accepted").select(*cols, "payload"), v.where(~F.col("accepted")).select(*cols, "reason", "detail")
 
 
 def land_raw_batches(responses: DataFrame) -> DataFrame:
@@ -148,6 +162,47 @@ def air_quality_records(responses: DataFrame) -> DataFrame:
     )
 
 
+def normalize_air_quality(records: DataFrame) -> DataFrame:
+    """Nested collector records from :func:`air_quality_records` input rows: source, city,
+    collection time, data timestamp, AQI, dominant pollutant, a station struct, the pollutant
+    map, attributions and the daily forecast as a map of lists."""
+    r = with_body(records.where(F.col("source") == "aqicn")).where(
+        _succeeded() & F.coalesce(jstr("payload", "$.status") == F.lit("ok"), F.lit(False))
+        & F.coalesce(is_object(jget("payload", "$.data", "variant")), F.lit(False))
+    )
+    p = F.col("payload")
+    iaqi = F.try_variant_get(p, "$.data.iaqi", "map<string,variant>")
+    return r.select(
+        "source", "city",
+        F.date_format("finished_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
+        F.concat(F.coalesce(jstr(p, "$.data.time.s"), F.lit("None")), F.lit("T"), F.coalesce(jstr(p, "$.data.time.tz"), F.lit("None"))).alias("data_timestamp"),
+        jstr(p, "$.data.aqi").try_cast("double").alias("aqi"),
+        jstr(p, "$.data.dominentpol").alias("dominant_pollutant"),
+        F.struct(
+            jstr(p, "$.data.city.name").alias("name"), jstr(p, "$.data.city.url").alias("url"),
+            F.try_variant_get(p, "$.data.city.geo", "array<double>").alias("geo"),
+        ).alias("station"),
+        F.transform_values(
+            F.map_filter(iaqi, lambda k, v: F.coalesce(is_object(v), F.lit(False))),
+            lambda k, v: F.try_variant_get(v, "$.v", "string").try_cast("double"),
+        ).alias("pollutants"),
+        F.try_variant_get(p, "$.data.attributions", "array<struct<name:string,url:string,logo:string>>").alias("attributions"),
+        F.try_variant_get(p, "$.data.forecast.daily", "map<string,array<struct<day:string,avg:double,max:double,min:double>>>").alias("forecast"),
+    )
+
+
+def record_stamps(df: DataFrame, collected_at: Column, lat: str = "lat", lon: str = "lon", s: str = "time_s", tz: str = "time_tz") -> DataFrame:
+    """Collector stamps: the collection time as ISO text, ``data_timestamp`` as
+    ``s + "T" + tz`` (kept as the collector wrote it, not valid ISO), and the coordinates as
+    the text ``[lat, lon]``. The clock is a parameter, so runs are reproducible."""
+    return df.select(
+        "*",
+        F.date_format(collected_at, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("collected_at"),
+        F.concat(F.coalesce(F.col(s), F.lit("None")), F.lit("T"), F.coalesce(F.col(tz), F.lit("None"))).alias("data_timestamp"),
+        F.concat(F.lit("["), F.col(lat).cast("string"), F.lit(", "), F.col(lon).cast("string"), F.lit("]")).alias("coordinates"),
+    )
+
+
 RECORD_COLUMNS = [
     "batch_id", "seq", "city", "data_timestamp", "aqi", "dominant_pollutant", "station_name",
     "station_url", "station_lat", "station_lon", "pollutants", "n_attributions",

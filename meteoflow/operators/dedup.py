@@ -20,3 +20,8 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     """
     w = Window.partitionBy(*keys).orderBy(*[F.col(c) if isinstance(c, str) else c for c in order])
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
+def dedup_observations(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column] = LANDING_ORDER) -> DataFrame:
+    """One row per observation key, the earliest landed candidate (see :func:`keep_first`)."""
+    return keep_first(df, keys, order)

@@ -74,3 +74,9 @@ def match_city(df: DataFrame, col: str, locations: DataFrame, mode: str = "conta
         .withColumnRenamed("matched_name", out)
         .drop("match_key")
     )
+
+
+def keep_known_cities(df: DataFrame, col: str, locations: DataFrame) -> DataFrame:
+    """Keep rows whose ``col`` is the name of a monitored place (exact); NULL is dropped."""
+    names = broadcast_if_small(locations.select(F.col("name").alias("_known")).distinct(), MAX_BROADCAST_ROWS)
+    return df.join(names, F.col(col) == F.col("_known"), "left_semi")

@@ -138,15 +138,19 @@ def completeness(df: DataFrame) -> DataFrame:
     )
 
 
-def missing_by_column(df: DataFrame) -> DataFrame:
-    """``column_name, n_missing, pct_missing`` for every column, from one aggregation pass."""
+def missing_by_column(df: DataFrame, only_missing: bool = False) -> DataFrame:
+    """``column_name, n_missing, pct_missing`` for every column (or, with ``only_missing``,
+    the affected ones), highest count first, from one aggregation pass."""
     cols = df.columns
     row = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(_missing(df, c)).alias(f"_m{i}") for i, c in enumerate(cols)])
     entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_m{i}").cast("bigint").alias("n_missing")) for i, c in enumerate(cols)])
-    return row.select("_rows", F.inline(entries)).select(
+    out = row.select("_rows", F.inline(entries)).select(
         "column_name", "n_missing",
         F.when(F.col("_rows") > 0, F.col("n_missing") / F.col("_rows") * 100).alias("pct_missing"),
     )
+    if only_missing:
+        out = out.where(F.col("n_missing") > 0)
+    return out.orderBy(F.col("n_missing").desc(), "column_name")
 
 
 def value_ranges(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

@@ -180,3 +180,39 @@ def test_describe_many_distinct_values_against_numpy(spark):
     assert [rows["x"].q25, rows["x"].q50, rows["x"].q75] == pytest.approx(list(q))
     qg = np.quantile([i % 7 for i in range(len(vals))], [0.25, 0.5, 0.75])
     assert [rows["g"].q25, rows["g"].q50, rows["g"].q75] == pytest.approx(list(qg))
+
+
+def test_named_helpers(spark):
+    import datetime as dt
+
+    from meteoflow.functions.bands import aqi_band
+    from meteoflow.functions.json import json_path, parse_json_strict
+    from meteoflow.functions.time import parse_iso_time
+    from meteoflow.operators import collector
+    from meteoflow.operators.dedup import dedup_observations
+    from meteoflow.operators.matching import keep_known_cities
+
+    df = spark.createDataFrame([('{"rain": {"1h": 0.25}, "p": 12.7}', "2024-01-12", 120.0)], "j string, d string, a double")
+    r = df.select(
+        json_path(parse_json_strict("j"), '$.rain["1h"]', "double").alias("r"),
+        json_path(parse_json_strict("j"), "$.p", "bigint").alias("p"),
+        parse_iso_time("d", "date").alias("d"),
+        aqi_band("a").alias("b"),
+    ).first()
+    assert (r.r, r.p, r.d, r.b.color, r.b.label) == (0.25, 13, dt.date(2024, 1, 12), "orange", "Mauvais")
+    locations = spark.createDataFrame([(0, "Sorel")], "ord int, name string")
+    cities = spark.createDataFrame([("Sorel",), ("sorel",), (None,)], "city string")
+    assert [x.city for x in keep_known_cities(cities, "city", locations).collect()] == ["Sorel"]
+    dups = spark.createDataFrame([(1, 5, 2), (1, 5, 1), (None, None, 3), (None, None, 4)], "k long, dt long, pos long")
+    assert sorted((x.k or 0, x.pos) for x in dedup_observations(dups, ["k", "dt"], ["pos"]).collect()) == [(0, 3), (1, 1)]
+    resp = spark.createDataFrame(
+        [("aqicn", 1, 0, "A", 200, '{"status": "ok", "data": {"aqi": 5, "iaqi": {"co": {"v": 1}}, "city": {"geo": [1.5, 2]}, "forecast": {"daily": {"o3": [{"day": "2024-01-02", "avg": 1, "max": 2, "min": 0}]}}}}', None),
+         ("aqicn", 1, 1, "B", 200, '{"status": "error", "message": "Unknown station"}', None),
+         ("aqicn", 1, 2, "C", None, None, "timeout")],
+        "source string, batch_id long, seq int, city string, http_status int, body string, error string",
+    ).withColumn("finished_at", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"))
+    ok, rejected = collector.split_valid_responses(resp)
+    assert [x.city for x in ok.collect()] == ["A"]
+    assert sorted((x.city, x.reason, x.detail) for x in rejected.collect()) == [("B", "status_not_ok", "Unknown station"), ("C", "http_error", "timeout")]
+    nested = collector.normalize_air_quality(resp).first()
+    assert nested.station.geo == [1.5, 2.0] and nested.pollutants == {"co": 1.0} and nested.forecast["o3"][0].day == "2024-01-02"
