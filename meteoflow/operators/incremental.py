@@ -14,7 +14,7 @@ def new_rows_by_key(new: DataFrame, existing: DataFrame, keys: Sequence[str]) ->
     A left anti join with null-safe equality; Spark plans it as a hash or sort-merge anti
     join on the keys, so the stored table is never compared row by row with the candidates.
     """
-    stored = existing.select(*[F.col(k).alias(f"_s_{k}") for k in keys]).distinct()
+    stored = existing.select(*[F.col(k).alias(f"_s_{k}") for k in keys])
     cond = None
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"_s_{k}"))
@@ -42,13 +42,13 @@ def new_rows_per_station(new: DataFrame, existing: DataFrame, nulls: str = "safe
         .agg(F.bool_or(F.col(time).isNull()).alias("_has_null_time"))
         .withColumnRenamed(station, "_st")
     )
-    stored_pairs = (
-        existing.where(F.col(station).isNotNull() & F.col(time).isNotNull())
-        .select(F.col(station).alias("_ps"), F.col(time).alias("_pt"), F.lit(True).alias("_seen"))
-        .distinct()
+    stored_pairs = existing.where(F.col(station).isNotNull() & F.col(time).isNotNull()).select(
+        F.col(station).alias("_ps"), F.col(time).alias("_pt")
     )
+    # A stored pair equal to the candidate makes NOT IN false; stations with no stored row
+    # cannot match a pair, so the anti join only removes candidates the rule rejects.
     j = new.join(per_station, F.col(station) == F.col("_st"), "left").join(
-        stored_pairs, (F.col(station) == F.col("_ps")) & (F.col(time) == F.col("_pt")), "left"
+        stored_pairs, (F.col(station) == F.col("_ps")) & (F.col(time) == F.col("_pt")), "left_anti"
     )
-    keep = F.col("_st").isNull() | (F.col(time).isNotNull() & ~F.col("_has_null_time") & F.col("_seen").isNull())
+    keep = F.col("_st").isNull() | (F.col(time).isNotNull() & ~F.col("_has_null_time"))
     return j.where(keep).select(*new.columns)

@@ -247,6 +247,36 @@ WHERE city_id IS NOT NULL AND dt IS NOT NULL
 GROUP BY city_id, CAST(dt_utc_plus2 AS DATE)
 """
 
+_CUTOFF = "TIMESTAMP '2025-01-01 00:00:00'"
+
+
+def _split_clean(raw: str, candidates, keys: str, cols) -> tuple[str, str]:
+    old = _dedup(candidates(f"(SELECT * FROM {raw} WHERE ingested_at <= {_CUTOFF}) AS r"), keys, cols)
+    new = _dedup(candidates(f"(SELECT * FROM {raw} WHERE ingested_at > {_CUTOFF}) AS r"), keys, cols)
+    return old, new
+
+
+_W_OLD, _W_NEW = _split_clean("weather_raw", weather_candidates_sql, "city_id, dt", WEATHER_COLUMNS)
+_A_OLD, _A_NEW = _split_clean("aqicn_raw", air_quality_candidates_sql, "station_id, dt", AIR_QUALITY_COLUMNS)
+
+WEATHER_INCREMENTAL_LOAD_SQL = f"""
+WITH old AS ({_W_OLD}), new AS ({_W_NEW})
+SELECT * FROM new AS n
+WHERE NOT EXISTS (SELECT 1 FROM old AS o WHERE o.city_id IS NOT DISTINCT FROM n.city_id AND o.dt IS NOT DISTINCT FROM n.dt)
+"""
+
+AIR_QUALITY_INCREMENTAL_LOAD_SQL = f"""
+WITH old AS ({_A_OLD}), new AS ({_A_NEW})
+SELECT * FROM new AS n
+WHERE NOT EXISTS (SELECT 1 FROM old AS o WHERE o.station_id IS NOT DISTINCT FROM n.station_id AND o.dt IS NOT DISTINCT FROM n.dt)
+"""
+
+AIR_QUALITY_INCREMENTAL_LOAD_LITERAL_SQL = f"""
+WITH old AS ({_A_OLD}), new AS ({_A_NEW})
+SELECT * FROM new AS n
+WHERE n.dt NOT IN (SELECT o.dt FROM old AS o WHERE o.station_id = n.station_id)
+"""
+
 # Query name → reference SQL, for the queries whose result SQL states exactly.
 BY_QUERY = {
     "weather_clean": WEATHER_CLEAN_SQL,
@@ -274,4 +304,7 @@ BY_QUERY = {
     "explode_attributions": EXPLODE_ATTRIBUTIONS_SQL,
     "water_conformity_by_city": WATER_CONFORMITY_BY_CITY_SQL,
     "daily_weather_summary": DAILY_WEATHER_SUMMARY_SQL,
+    "weather_incremental_load": WEATHER_INCREMENTAL_LOAD_SQL,
+    "air_quality_incremental_load": AIR_QUALITY_INCREMENTAL_LOAD_SQL,
+    "air_quality_incremental_load_literal": AIR_QUALITY_INCREMENTAL_LOAD_LITERAL_SQL,
 }

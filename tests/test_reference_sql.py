@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from meteoflow.plans import analysis, clean, reference_sql, stations, water
+from meteoflow.plans import analysis, clean, loads, reference_sql, stations, water
 from tests.oracle import assert_same_rows
 
 JOBS = {
@@ -35,6 +35,9 @@ JOBS = {
     "explode_attributions": stations.explode_attributions,
     "water_conformity_by_city": analysis.water_conformity_by_city,
     "daily_weather_summary": analysis.daily_weather_summary,
+    "weather_incremental_load": loads.weather_incremental_load,
+    "air_quality_incremental_load": loads.air_quality_incremental_load,
+    "air_quality_incremental_load_literal": loads.air_quality_incremental_load_literal,
 }
 
 
