@@ -203,7 +203,7 @@ FROM ok, unnest(json_keys(e, '$.data.iaqi')) AS t(k)
 WHERE json_type(e, '$.data.iaqi') = 'OBJECT'
 """
 
-EXPLODE_FORECAST_SQL = _STATION_ELEMENTS + """
+_FORECAST_CTES = """
 , keys AS (
     SELECT batch_id, pos, idx, e, k FROM ok, unnest(json_keys(e, '$.data.forecast.daily')) AS t(k)
     WHERE json_type(e, '$.data.forecast.daily') = 'OBJECT'
@@ -211,6 +211,9 @@ EXPLODE_FORECAST_SQL = _STATION_ELEMENTS + """
     SELECT batch_id, pos, idx, k, j, json_extract(e, '$.data.forecast.daily."' || k || '"[' || j || ']') AS x
     FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(e, '$.data.forecast.daily."' || k || '"'), 0) AS BIGINT))) AS j FROM keys)
 )
+"""
+
+_FORECAST_SELECT = """
 SELECT batch_id, pos, idx, k AS pollutant, CAST(j AS INTEGER) AS entry_pos,
        TRY_CAST(json_extract_string(x, '$.day') AS DATE) AS jour,
        TRY_CAST(round(TRY_CAST(json_extract_string(x, '$.avg') AS DECIMAL(38,18)), 0) AS BIGINT) AS avg_value,
@@ -219,6 +222,8 @@ SELECT batch_id, pos, idx, k AS pollutant, CAST(j AS INTEGER) AS entry_pos,
 FROM entries
 """
 
+EXPLODE_FORECAST_SQL = _STATION_ELEMENTS + _FORECAST_CTES + _FORECAST_SELECT
+
 EXPLODE_ATTRIBUTIONS_SQL = _STATION_ELEMENTS + """
 SELECT batch_id, pos, idx, CAST(j AS INTEGER) AS attr_pos,
        json_extract_string(e, '$.data.attributions[' || j || '].name') AS source_name,
@@ -277,6 +282,54 @@ SELECT * FROM new AS n
 WHERE n.dt NOT IN (SELECT o.dt FROM old AS o WHERE o.station_id = n.station_id)
 """
 
+def _body(sql: str) -> str:
+    """The final SELECT of a statement that starts with the shared station CTEs."""
+    return sql[len(_STATION_ELEMENTS):]
+
+
+STATION_FANOUT_SQL = _STATION_ELEMENTS + _FORECAST_CTES + f"""
+, h AS ({_body(STATION_HEADER_SQL)}),
+p AS ({_body(EXPLODE_POLLUTANTS_SQL)}),
+f AS ({_FORECAST_SELECT}),
+a AS ({_body(EXPLODE_ATTRIBUTIONS_SQL)})
+SELECT h.batch_id, h.pos, h.idx, h.city_name, h.city_url, h.latitude, h.longitude, h.aqi, h.dominent_pol,
+       h.measurement_time, p.pollutant AS iaqi_pollutant, p.value AS iaqi_value, f.pollutant AS forecast_pollutant,
+       f.jour AS forecast_day, f.avg_value, f.max_value, f.min_value, a.source_name, a.source_url, a.source_logo
+FROM h
+LEFT JOIN p ON p.batch_id = h.batch_id AND p.pos = h.pos
+LEFT JOIN f ON f.batch_id = h.batch_id AND f.pos = h.pos
+LEFT JOIN a ON a.batch_id = h.batch_id AND a.pos = h.pos
+"""
+
+WATER_COLUMNS = ["DATE_PLV", "CITY_NAME", "CONFORMITE_REF_BACT", "CONFORMITE_REF_CHIM", "CONFORMITE_BACT", "CONFORMITE_CHIM", "CONCLUSION_PLV"]
+DIM_CITY_COLUMNS = ["CITY_ID", "CITY_NAME", "COUNTRY", "LATITUDE", "LONGITUDE", "TIMEZONE_OFFSET"]
+_CLEAN_TABLES = (
+    ("WEATHER_CLEAN", WEATHER_CLEAN_SQL, WEATHER_COLUMNS),
+    ("AQICN_CLEAN", AIR_QUALITY_CLEAN_SQL, AIR_QUALITY_COLUMNS),
+    ("HUBEAU_CLEAN", WATER_QUALITY_CLEAN_SQL, WATER_COLUMNS),
+    ("DIM_CITY", BUILD_DIM_CITY_SQL, DIM_CITY_COLUMNS),
+)
+
+TABLE_SHAPE_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS n_rows, CAST({len(cols)} AS INTEGER) AS n_columns, '{','.join(cols)}' AS column_names FROM ({sql}) AS t"
+    for name, sql, cols in _CLEAN_TABLES
+)
+
+COMPLETENESS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) * {len(cols)} AS n_cells, "
+    f"({' + '.join(f'count(*) FILTER (WHERE {c} IS NULL)' for c in cols)}) AS n_missing, "
+    f"CASE WHEN count(*) > 0 THEN (1 - ({' + '.join(f'count(*) FILTER (WHERE {c} IS NULL)' for c in cols)}) / (count(*) * {len(cols)})::DOUBLE) * 100 END AS pct_complete "
+    f"FROM ({sql}) AS t"
+    for name, sql, cols in _CLEAN_TABLES
+)
+
+MISSING_BY_COLUMN_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_missing, "
+    f"CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE {c} IS NULL) * 100.0 / count(*) END AS pct_missing FROM t_{i}"
+    for i, (name, sql, cols) in enumerate(_CLEAN_TABLES) for c in cols
+)
+MISSING_BY_COLUMN_SQL = "WITH " + ", ".join(f"t_{i} AS ({sql})" for i, (_, sql, _) in enumerate(_CLEAN_TABLES)) + " " + MISSING_BY_COLUMN_SQL
+
 # Query name → reference SQL, for the queries whose result SQL states exactly.
 BY_QUERY = {
     "weather_clean": WEATHER_CLEAN_SQL,
@@ -307,4 +360,8 @@ BY_QUERY = {
     "weather_incremental_load": WEATHER_INCREMENTAL_LOAD_SQL,
     "air_quality_incremental_load": AIR_QUALITY_INCREMENTAL_LOAD_SQL,
     "air_quality_incremental_load_literal": AIR_QUALITY_INCREMENTAL_LOAD_LITERAL_SQL,
+    "station_fanout": STATION_FANOUT_SQL,
+    "table_shape": TABLE_SHAPE_SQL,
+    "completeness": COMPLETENESS_SQL,
+    "missing_by_column": MISSING_BY_COLUMN_SQL,
 }

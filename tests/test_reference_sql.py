@@ -38,11 +38,17 @@ JOBS = {
     "weather_incremental_load": loads.weather_incremental_load,
     "air_quality_incremental_load": loads.air_quality_incremental_load,
     "air_quality_incremental_load_literal": loads.air_quality_incremental_load_literal,
+    "station_fanout": stations.station_fanout,
+    "table_shape": analysis.table_shape,
+    "completeness": analysis.completeness,
+    "missing_by_column": analysis.missing_by_column,
 }
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference_sql(spark, data_root, folder, name):
+    if name == "station_fanout" and folder != "odd":
+        pytest.skip("the fan-out has hundreds of thousands of rows here; the odd tables cover it")
     d = os.path.join(data_root, folder)
     assert_same_rows(JOBS[name](spark, d), d, reference_sql.BY_QUERY[name])
