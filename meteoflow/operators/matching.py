@@ -60,14 +60,28 @@ def recode_aliases(df: DataFrame, col: str, aliases: DataFrame, out: str | None
     )
 
 
+def index_size_bound(locations: DataFrame, mode: str = "contains") -> int:
+    """An upper bound on the rows of :func:`place_index`, from one small aggregation.
+
+    A name of n characters has n·(n+1)/2 substrings, so the index holds at most
+    places × L·(L+1)/2 keys for the longest name length L (one key per place when exact).
+    """
+    n, longest = locations.agg(F.count(F.lit(1)), F.max(F.length("name"))).first()
+    longest = longest or 0
+    return n * (longest * (longest + 1) // 2 if mode == "contains" else 1)
+
+
 def match_city(df: DataFrame, col: str, locations: DataFrame, mode: str = "contains", out: str = "city_name") -> DataFrame:
     """Add ``out``: the first listed place whose lower-cased name contains (or, with
     ``mode="exact"``, equals) the lower-cased value of ``col``; NULL when none does.
 
     No trimming or accent folding happens, so ' VALMORIN' or 'PARIS 01' match nothing; NULL or
-    empty input gives NULL. The row count is unchanged.
+    empty input gives NULL. The row count is unchanged. The index is broadcast when its size
+    bound allows; beyond it the join shuffles, with adaptive execution splitting hot keys.
     """
-    index = broadcast_if_small(place_index(locations, mode), MAX_BROADCAST_ROWS)
+    index = place_index(locations, mode)
+    if index_size_bound(locations, mode) <= MAX_BROADCAST_ROWS:
+        index = F.broadcast(index)
     key = F.lower(F.col(col))
     return (
         df.join(index, key == F.col("match_key"), "left")
