@@ -7,7 +7,6 @@ from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from meteoflow.functions.time import parse_french_date
 from meteoflow.session import ship_with_tasks

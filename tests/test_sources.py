@@ -8,7 +8,6 @@ import os
 import tempfile
 import zipfile
 
-from pyspark.sql import functions as F
 
 from meteoflow.operators import collector
 from meteoflow.sources.http import fetch_responses
