@@ -81,6 +81,7 @@ def test_fetch_isolates_failures(spark):
             return 500, "oops"
         return 200, '{"status": "ok"}'
 
+    # The access key is made up for the test; it must never reach the stored rows.
     got = fetch_responses(requests, 7, transport=transport, min_interval=0.0, partitions=2, key_params={"aqicn": "token=SECRET"})
     rows = {(r.source, r.city): r for r in got.collect()}
     assert rows[("aqicn", "Sorel")].http_status is None and "timed out" in rows[("aqicn", "Sorel")].error
@@ -88,6 +89,7 @@ def test_fetch_isolates_failures(spark):
     assert rows[("weather", "Le Vaudrec")].body == '{"status": "ok"}'
     assert {r.seq for r in rows.values() if r.source == "aqicn"} == {0, 1}
     assert all(r.batch_id == 7 and r.finished_at >= r.started_at for r in rows.values())
+    assert not any("SECRET" in str(v) for r in rows.values() for v in r)
 
 
 def test_sinks_round_trip(spark):
