@@ -51,6 +51,8 @@ def _fetch(transport: Transport, timeout: float, min_interval: float, key_params
                     status, body = transport(url, timeout)
                 except Exception as exc:  # a failure stays in its own row
                     error = f"{type(exc).__name__}: {exc}"
+                    if key:  # error texts may echo the address; the key is never stored
+                        error = error.replace(key, "<key>")
                 last = time.monotonic()
                 finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                 out.append((row.endpoint, row.batch_id, row.seq, row.name, status, body, error, started, finished))

@@ -76,7 +76,7 @@ def test_fetch_isolates_failures(spark):
     def transport(url, timeout):
         # Made-up API answers for the test.
         if "Sorel" in url:
-            raise TimeoutError("timed out")
+            raise TimeoutError(f"timed out: {url}")
         if "air_pollution" in url:
             return 500, "oops"
         return 200, '{"status": "ok"}'
