@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,14 +31,32 @@ def build_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return col.build_requests(read_table(spark, data_dir, "locations"), aq_base, ow_base)
 
 
-def fetch_api_responses(
-    spark: SparkSession, data_dir: str, batch_id: int = 0, timeout: float = 30.0, min_interval: float = 1.0, transport=None
-) -> DataFrame:
-    """Fetch every request of the place list once as run ``batch_id`` and return the fetch
-    log rows (status, body, error, times). Failures stay in their own rows."""
-    requests = build_requests(spark, data_dir)
+# Session settings of the fetch job, with their defaults: request timeout and pause between
+# one task's requests (seconds), and the number of tasks fetching at once.
+FETCH_SETTINGS = {
+    "meteoflow.fetch.timeoutSeconds": "30",
+    "meteoflow.fetch.pauseSeconds": "1",
+    "meteoflow.fetch.tasks": "3",
+}
+
+
+def fetch_api_responses(spark: SparkSession, data_dir: str, batch_id: int | None = None, transport=None, target: str | None = None) -> DataFrame:
+    """Fetch every request of the place list once, as collector run ``batch_id`` (by default
+    the current epoch second), and return the stored fetch-log rows (status, body, error and
+    times). Failures stay in their own rows.
+
+    The responses are written once to ``target`` (a fresh shared folder by default) before
+    they are used, so a recomputed task never calls the APIs again.
+    """
+    conf = {k: float(spark.conf.get(k, v)) for k, v in FETCH_SETTINGS.items()}
+    batch_id = int(time.time()) if batch_id is None else batch_id
     kwargs = {"transport": transport} if transport is not None else {}
-    return fetch_responses(requests, batch_id, timeout=timeout, min_interval=min_interval, **kwargs)
+    fetched = fetch_responses(
+        build_requests(spark, data_dir), batch_id,
+        timeout=conf["meteoflow.fetch.timeoutSeconds"], min_interval=conf["meteoflow.fetch.pauseSeconds"],
+        partitions=int(conf["meteoflow.fetch.tasks"]), **kwargs,
+    )
+    return replace_and_read(spark, fetched, target or work_dir(spark, "API_RESPONSES"))
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def urllib_transport(url: str, timeout: float) -> tuple[int, str]:
 
 def _fetch(transport: Transport, timeout: float, min_interval: float, key_params: dict[str, str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = 0.0
+        last = -float("inf")
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
@@ -49,11 +49,11 @@ def _fetch(transport: Transport, timeout: float, min_interval: float, key_params
                 status = body = error = None
                 try:
                     status, body = transport(url, timeout)
+                    last = time.monotonic()  # the pause spaces out requests a server answered
                 except Exception as exc:  # a failure stays in its own row
                     error = f"{type(exc).__name__}: {exc}"
                     if key:  # error texts may echo the address; the key is never stored
                         error = error.replace(key, "<key>")
-                last = time.monotonic()
                 finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                 out.append((row.endpoint, row.batch_id, row.seq, row.name, status, body, error, started, finished))
             yield pd.DataFrame(out, columns=["source", "batch_id", "seq", "city", "http_status", "body", "error", "started_at", "finished_at"])
@@ -72,8 +72,9 @@ def fetch_responses(
 ) -> DataFrame:
     """Fetch every request of ``build_requests`` as run ``batch_id``; one response row each.
 
-    Requests are spread over ``partitions`` tasks; each task pauses ``min_interval`` seconds
-    between its calls, so the partition count sets the total request rate. Access keys are
+    Requests are spread over ``partitions`` tasks by endpoint, so each API's requests come
+    from one task; each task pauses ``min_interval`` seconds between its calls, so the
+    partition count sets the total request rate. Access keys are
     appended here, per endpoint (``key_params``), and never stored. A timeout or error is
     recorded in that request's row (NULL status). Spark may recompute a task, so persist or
     write the result once before using it more than once.
@@ -83,4 +84,4 @@ def fetch_responses(
 
     seq = (F.row_number().over(Window.partitionBy("endpoint").orderBy("ord")) - 1).cast("int")
     numbered = requests.select("ord", "name", "endpoint", "url", seq.alias("seq"), F.lit(batch_id).cast("bigint").alias("batch_id"))
-    return numbered.repartition(partitions).mapInPandas(_fetch(transport, timeout, min_interval, key_params or {}), RESPONSE_SCHEMA)
+    return numbered.repartitionByRange(partitions, "endpoint").mapInPandas(_fetch(transport, timeout, min_interval, key_params or {}), RESPONSE_SCHEMA)

@@ -112,3 +112,16 @@ def test_sinks_round_trip(spark):
     assert {r.n_rows for r in export_parquet({"T": df}, f"{d}/pq").collect()} == {3}
     assert {r.n_rows for r in export_parquet({"T": df.limit(1)}, f"{d}/pq").collect()} == {1}
     assert spark.read.parquet(f"{d}/pq/T").schema == df.schema and spark.read.parquet(f"{d}/pq/T").count() == 1
+
+
+def test_fetch_pauses_between_answered_requests(spark):
+    locations = spark.createDataFrame([(i, f"p{i}", 45.0 + i, 4.0) for i in range(4)], "ord int, name string, lat double, lon double")
+    requests = collector.build_requests(locations, "https://aq.test", "https://ow.test", endpoints=("weather",))
+
+    def transport(url, timeout):
+        # Made-up API answer for the test.
+        return 200, "{}"
+
+    rows = sorted(fetch_responses(requests, 1, transport=transport, min_interval=0.3).collect(), key=lambda r: r.seq)
+    gaps = [(b.started_at - a.finished_at).total_seconds() for a, b in zip(rows, rows[1:])]
+    assert len(rows) == 4 and all(g >= 0.29 for g in gaps)
