@@ -79,3 +79,22 @@ def spread_small_input(df: DataFrame, min_share: float = 0.5) -> DataFrame:
     except Exception:
         return df
     return df.repartition(cores) if parts < cores * min_share else df
+
+
+def cluster_settings(input_bytes: int, target_partition_bytes: int = 128 * 1024**2, min_partitions: int = 8) -> dict[str, str]:
+    """Session settings sized for a job that reads about ``input_bytes``.
+
+    Shuffle partitions are sized so one holds about ``target_partition_bytes`` (adaptive
+    execution then merges small ones and splits skewed ones); file splits stay at the same
+    size so scan tasks fit in executor memory. Apply with ``SparkSession.builder.config``.
+    """
+    partitions = max(min_partitions, -(-input_bytes // target_partition_bytes))
+    size = f"{target_partition_bytes // 1024**2}m"
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }
