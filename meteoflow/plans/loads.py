@@ -13,7 +13,7 @@ from meteoflow.operators import weather as wx
 from meteoflow.plans.common import replace_and_read
 from meteoflow.plans.water import water_quality_clean_frame
 from meteoflow.session import read_table, work_dir
-from meteoflow.sources.sinks import append_table, export_csv, export_parquet
+from meteoflow.sources.sinks import append_table, export_csv, export_parquet, materialize_table
 
 DEFAULT_CUTOFF = "2025-01-01 00:00:00"
 
@@ -75,13 +75,15 @@ def half_hourly_refresh(spark: SparkSession, data_dir: str, target: str | None =
     """One scheduled cycle.
 
     Lands the collector's weather and air-quality runs as raw rows (appended to the raw
-    tables under ``target``), records per-run metrics, then rebuilds both clean tables over the
-    stored raw tables plus the landed rows. Returns the rebuilt weather table.
+    tables under ``target``; a repeated landing only adds copies of a batch, which the clean
+    tables collapse), records per-run metrics, then rebuilds both clean tables over the stored
+    raw tables plus the landed rows. Returns the rebuilt weather table.
     """
     target = target or work_dir(spark, "REFRESH")
     responses = read_table(spark, data_dir, "api_responses")
     landed = replace_and_read(spark, collector.land_raw_batches(responses.where(F.col("source").isin("weather", "aqicn"))), f"{target}/_landing")
-    append_table(collector.poll_metrics(responses), f"{target}/POLL_METRICS")
+    # Metrics cover the whole fetch log, so the table is replaced, and a re-run cannot double it.
+    materialize_table(collector.poll_metrics(responses), f"{target}/POLL_METRICS")
     rebuilt = {}
     for source, raw_name, table, clean_table, model in (
         ("weather", "weather_raw", "WEATHER_API", "WEATHER_CLEAN", wx.weather_clean),
