@@ -8,13 +8,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Stored layout of the tables the jobs read. Reading with a known schema skips the job Spark
+# would otherwise run to read a file footer and infer it.
+TABLE_SCHEMAS = {
+    "weather_raw": "batch_id bigint, ingested_at timestamp_ntz, raw_json string",
+    "aqicn_raw": "batch_id bigint, ingested_at timestamp_ntz, raw_json string",
+    "api_responses": (
+        "source string, batch_id bigint, seq int, city string, http_status int, body string, "
+        "error string, started_at timestamp_ntz, finished_at timestamp_ntz"
+    ),
+    "water_samples": ", ".join(
+        f"{c} string" for c in (
+            "archive", "member", "cddept", "cdreseau", "inseecommuneprinc", "nomcommuneprinc", "nomreseau",
+            "referenceprel", "dateprel", "heureprel", "conclusionprel", "ugelib", "distrlib", "moalib",
+            "plvconformitebacterio", "plvconformitechimique", "plvconformitereferencebact", "plvconformitereferencechim",
+        )
+    ),
+    "resource_pages": "page_id bigint, url string, html string",
+    "load_log": "table_name string, loaded_at timestamp_ntz, n_rows bigint",
+    "locations": "ord int, name string, lat double, lon double",
+    "location_aliases": "alias string, name string",
+}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one Parquet table ``<data_dir>/<name>.parquet``.
+    """Scan one Parquet table ``<data_dir>/<name>.parquet``, with its known schema if any.
 
     Spark prunes columns and pushes filters into this scan on its own, so callers select and
     filter afterwards instead of reading into pandas.
     """
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    schema = TABLE_SCHEMAS.get(name)
+    return spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
 
 
 def shared_root(spark: SparkSession) -> str:
