@@ -9,6 +9,7 @@ from meteoflow.functions.json import json_one_value_list, jlong, single_value
 from meteoflow.functions.time import epoch_to_utc, whole_seconds_between
 from meteoflow.operators import air_quality as aq
 from meteoflow.operators import weather as wx
+from meteoflow.session import spread_small_input
 from meteoflow.sources.raw import flatten_batches
 
 
@@ -19,7 +20,8 @@ def raw_batch_audit(raw: DataFrame, source: str, time_path: str) -> DataFrame:
     '$.data.time.v' for air quality). Each row is parsed where it lies; only one small row
     per copy is shuffled, never the JSON text.
     """
-    parsed = raw.select("batch_id", "ingested_at", json_one_value_list("raw_json").alias("_values"))
+    rows = spread_small_input(raw.select("batch_id", "ingested_at", "raw_json"))
+    parsed = rows.select("batch_id", "ingested_at", json_one_value_list("raw_json").alias("_values"))
     items = F.try_variant_get(single_value("_values"), "$", "array<variant>")
     per_row = parsed.select(
         "batch_id", "ingested_at",
