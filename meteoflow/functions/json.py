@@ -103,3 +103,23 @@ def json_path(v: Column | str, path: str, type_: str) -> Column:
         out = jlong(v, path)
         return out if type_.lower() in ("bigint", "long") else out.try_cast("int")
     return jget(v, path, type_)
+
+
+def struct_type(fields: dict) -> str:
+    """DDL of a struct type from ``{name: type or nested dict}``; names are quoted as given."""
+    parts = []
+    for name, t in fields.items():
+        inner = struct_type(t) if isinstance(t, dict) else t
+        parts.append(f"`{name}`: {inner}")
+    return f"struct<{', '.join(parts)}>"
+
+
+def jstruct(v: Column | str, fields: dict, path: str = "$") -> Column:
+    """Read a JSON object into a typed struct in one pass over the VARIANT.
+
+    Each field follows the rules of a single path read: a missing key, or a value that does
+    not fit its type, makes only that field NULL; keys are case-sensitive; a field typed
+    ``string`` receives numbers as their text. One struct read keeps the generated code small,
+    where dozens of separate path reads in one projection would not be compiled as well.
+    """
+    return F.try_variant_get(_c(v), path, struct_type(fields))

@@ -19,9 +19,13 @@ def try_number(text: Column | str, scale: int = 0) -> Column:
     With ``scale=0`` the result is a long, so '48.8566' gives 49 and '-0.5' gives -1. Text that
     is not a number, such as '-' or '', gives NULL instead of failing the job.
     """
-    exact = _c(text).try_cast(_EXACT)
-    rounded = F.round(exact, scale)
-    return rounded.try_cast("bigint") if scale == 0 else rounded.try_cast("double")
+    c = _c(text)
+    rounded = F.round(c.try_cast(_EXACT), scale)
+    if scale != 0:
+        return rounded.try_cast("double")
+    # Integer text (the common case) casts straight to a long; only text with a fraction or
+    # an exponent takes the exact decimal path, which needs wide decimal arithmetic.
+    return F.coalesce(c.try_cast("bigint"), rounded.try_cast("bigint"))
 
 
 def rounded_long(text: Column | str) -> Column:

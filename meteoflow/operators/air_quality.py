@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteoflow.functions.json import jlong, jstr
+from meteoflow.functions.numbers import rounded_long
 from meteoflow.functions.time import epoch_to_utc, utc_to_local
 from meteoflow.operators.dedup import LANDING_ORDER, keep_first
-from meteoflow.sources.raw import flatten_batches
+from meteoflow.sources.raw import flatten_typed
 
 AIR_QUALITY_KEY = ("station_id", "dt")
 
@@ -27,40 +27,60 @@ IAQI_COLUMNS = [
 ]
 
 
+# Fields read from each air-quality response; numbers are read as text so that both number
+# modes (rounded longs, doubles with fractions) start from the value as written.
+AIR_QUALITY_FIELDS = {
+    "status": "string",
+    "data": {
+        "idx": "string",
+        "aqi": "string",
+        "dominentpol": "string",
+        "city": {"name": "string", "url": "string", "location": "string", "geo": "array<string>"},
+        "iaqi": {key: {"v": "string"} for _, key in IAQI_COLUMNS},
+        "time": {"s": "string", "tz": "string", "v": "string", "iso": "string"},
+    },
+}
+
+
+def air_quality_records(raw: DataFrame) -> DataFrame:
+    """Each air-quality response of the raw polls as a typed ``record``, with landing columns."""
+    return flatten_typed(raw, AIR_QUALITY_FIELDS)
+
+
 def project_air_quality(
-    elements: DataFrame,
+    records: DataFrame,
     fractions: bool = False,
     local_zone: str = "Europe/Paris",
     keep: tuple[str, ...] = LANDING_ORDER,
 ) -> DataFrame:
-    """Typed columns of each air-quality response (``element`` VARIANT), plus ``keep`` columns.
+    """Typed columns of each air-quality response (``record`` structs), plus ``keep`` columns.
 
     Readings, AQI and coordinates are numbers read from the value's text: rounded half away
     from zero to longs by default, or doubles with their fraction when ``fractions`` is set.
     Text that is not a number ('-') gives NULL. Error payloads keep only ``status``.
     """
-    e = F.col("element")
+    r = F.col("record")
+    d = r["data"]
 
-    def measure(path: str):
-        # The value's text is read in both modes, so strings such as "12.5" count as numbers.
-        return jstr(e, path).try_cast("double") if fractions else jlong(e, path)
+    def measure(text):
+        return text.try_cast("double") if fractions else rounded_long(text)
 
-    base = elements.select(
+    base = records.select(
         *keep,
-        jlong(e, "$.data.idx").alias("station_id"),
-        jlong(e, "$.data.time.v").alias("dt"),
-        jstr(e, "$.status").alias("status"),
-        measure("$.data.aqi").alias("aqi"),
-        jstr(e, "$.data.dominentpol").alias("dominent_pol"),
-        jstr(e, "$.data.city.name").alias("city_name"),
-        jstr(e, "$.data.city.url").alias("city_url"),
-        jstr(e, "$.data.city.location").alias("city_location"),
-        measure("$.data.city.geo[0]").alias("lat"),
-        measure("$.data.city.geo[1]").alias("lon"),
-        *[measure(f"$.data.iaqi.{key}.v").alias(name) for name, key in IAQI_COLUMNS],
-        jstr(e, "$.data.time.s").alias("time_str"),
-        jstr(e, "$.data.time.tz").alias("tz_offset"),
-        jstr(e, "$.data.time.iso").alias("time_iso"),
+        rounded_long(d["idx"]).alias("station_id"),
+        rounded_long(d["time"]["v"]).alias("dt"),
+        r["status"].alias("status"),
+        measure(d["aqi"]).alias("aqi"),
+        d["dominentpol"].alias("dominent_pol"),
+        d["city"]["name"].alias("city_name"),
+        d["city"]["url"].alias("city_url"),
+        d["city"]["location"].alias("city_location"),
+        measure(F.get(d["city"]["geo"], 0)).alias("lat"),
+        measure(F.get(d["city"]["geo"], 1)).alias("lon"),
+        *[measure(d["iaqi"][key]["v"]).alias(name) for name, key in IAQI_COLUMNS],
+        d["time"]["s"].alias("time_str"),
+        d["time"]["tz"].alias("tz_offset"),
+        d["time"]["iso"].alias("time_iso"),
     )
     dt_utc = epoch_to_utc(F.col("dt"))
     return base.withColumn("dt_utc", dt_utc).withColumn("dt_paris", utc_to_local(dt_utc, local_zone))
@@ -72,5 +92,5 @@ def air_quality_clean(raw: DataFrame, fractions: bool = False, local_zone: str =
     Error payloads are kept: their keys are NULL, so they collapse into one row. The earliest
     landed candidate of each key wins.
     """
-    typed = project_air_quality(flatten_batches(raw), fractions, local_zone)
+    typed = project_air_quality(air_quality_records(raw), fractions, local_zone)
     return keep_first(typed, AIR_QUALITY_KEY).select(*AIR_QUALITY_COLUMNS)

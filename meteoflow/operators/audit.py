@@ -10,7 +10,6 @@ from meteoflow.functions.time import epoch_to_utc, whole_seconds_between
 from meteoflow.operators import air_quality as aq
 from meteoflow.operators import weather as wx
 from meteoflow.session import spread_small_input
-from meteoflow.sources.raw import flatten_batches
 
 
 def raw_batch_audit(raw: DataFrame, source: str, time_path: str) -> DataFrame:
@@ -45,12 +44,11 @@ def raw_batch_audit(raw: DataFrame, source: str, time_path: str) -> DataFrame:
 
 
 def _candidates(raw: DataFrame, source: str) -> DataFrame:
-    elements = flatten_batches(raw)
     if source == "weather":
-        typed = wx.project_weather(elements)
+        typed = wx.project_weather(wx.weather_records(raw))
         entity = F.col("city_id")
     else:
-        typed = aq.project_air_quality(elements)
+        typed = aq.project_air_quality(aq.air_quality_records(raw))
         entity = F.col("station_id")
     return typed.select(F.lit(source).alias("source"), entity.alias("entity_id"), "dt", "ingested_at", "batch_id", "pos")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteoflow.functions.json import json_one_value_list, single_value
+from meteoflow.functions.json import json_one_value_list, single_value, struct_type
 from meteoflow.session import spread_small_input
 
 
@@ -22,6 +22,22 @@ def flatten_batches(raw: DataFrame, text_col: str = "raw_json") -> DataFrame:
     return parsed.select("batch_id", "ingested_at", F.posexplode(elements).alias("pos", "element"))
 
 
+def flatten_typed(raw: DataFrame, fields: dict, text_col: str = "raw_json") -> DataFrame:
+    """One row per array element read into a typed struct: ``batch_id, ingested_at, pos, record``.
+
+    Like :func:`flatten_batches`, but the whole array is cast once to
+    ``array<struct<fields>>`` and the typed records are exploded, instead of materializing each
+    element as its own VARIANT first. Field rules are those of :func:`jstruct`: a missing key or
+    a value of another type makes only that field NULL, and an element that is not an object
+    gives a NULL record (all fields NULL). NULL, invalid or non-array text and ``[]`` give no
+    rows.
+    """
+    rows = spread_small_input(raw.select("batch_id", "ingested_at", text_col))
+    parsed = rows.select("batch_id", "ingested_at", json_one_value_list(F.col(text_col)).alias("_values"))
+    records = F.try_variant_get(single_value("_values"), "$", f"array<{struct_type(fields)}>")
+    return parsed.select("batch_id", "ingested_at", F.posexplode(records).alias("pos", "record"))
+
+
 def distinct_batches(raw: DataFrame) -> DataFrame:
     """Keep one row per ``batch_id``: rows sharing a batch id are copies of the same poll.
 
