@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.functions.bands import aqi_band_color, aqi_band_label
 from meteoflow.functions.json import is_object, is_text, jget, jlong, jstr, parse_json_strict
 from meteoflow.functions.text import path_segment_encode, shortest_number_text
 from meteoflow.functions.time import seconds_between
+from meteoflow.operators.ordering import number_within
 from meteoflow.session import broadcast_if_small
 
 ENDPOINTS = ("aqicn", "weather", "air_pollution")
@@ -285,12 +286,15 @@ def aqi_vs_temperature(records: DataFrame, pairs: DataFrame) -> DataFrame:
     return air.join(weather, ["batch_id", "city"], "inner").select("batch_id", "city", "aqi", "temperature")
 
 
-def rank_by_aqi(records: DataFrame) -> DataFrame:
-    """Records with an AQI ranked within their run, ascending (ties by city, then seq), with bands."""
-    w = Window.partitionBy("batch_id").orderBy("aqi", "city", "seq")
-    return records.where(F.col("aqi").isNotNull()).select(
+def rank_by_aqi(records: DataFrame, rows_per_range: int = 1_000_000) -> DataFrame:
+    """Records with an AQI ranked within their run, ascending (ties by city, then seq), with bands.
+
+    The rank is numbered over key ranges (:func:`number_within`), so a run holding most of
+    the records is still ranked by many tasks.
+    """
+    kept = records.where(F.col("aqi").isNotNull()).select(
         "batch_id", "seq", "city", "aqi",
         aqi_band_color("aqi").alias("band_color"),
         aqi_band_label("aqi").alias("band_label"),
-        F.row_number().over(w).cast("int").alias("aqi_rank"),
     )
+    return number_within(kept, "batch_id", ["aqi", "city", "seq"], "aqi_rank", rows_per_range=rows_per_range)
