@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -36,8 +37,9 @@ def test_small_input_uses_plain_window(spark):
     assert number_within(df.limit(0), "g", ["a"], "n").count() == 0
 
 
-def test_rank_by_aqi_split_over_ranges(spark, sf001):
-    records = plans.air_quality_records(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_rank_by_aqi_split_over_ranges(spark, request, folder):
+    records = plans.air_quality_records(spark, request.getfixturevalue(folder))
     split = col.rank_by_aqi(records, rows_per_range=50)
     plain = _plain(records.where(F.col("aqi").isNotNull()), "batch_id", ["aqi", "city", "seq"], "aqi_rank")
     assert {(r.batch_id, r.seq): r.aqi_rank for r in split.collect()} == {(r.batch_id, r.seq): r.aqi_rank for r in plain.collect()}
