@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meteoflow.functions.bands import aqi_band_color, aqi_band_label
+
 # Day formats seen in the water files' sampling dates, tried in this order.
 SAMPLE_DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy")
 
@@ -54,3 +56,26 @@ def daily_weather(weather_clean: DataFrame) -> DataFrame:
         F.avg("humidity").alias("humidity_mean"),
         F.sum("rain_1h").alias("rain_1h_total"),
     )
+
+
+def daily_air_quality(air_quality_clean: DataFrame) -> DataFrame:
+    """Per station and local (Paris) day: readings, AQI range and mean, the band of the day's
+    highest AQI, the dominant pollutant at that peak and the day's latest city name.
+
+    The peak reading is the one with the highest AQI, the latest on ties; readings without an
+    AQI count only when the day has no other. Rows without a station or time are left out.
+    Partial aggregation per task keeps a station with most readings from piling up.
+    """
+    rows = air_quality_clean.where(F.col("station_id").isNotNull() & F.col("dt").isNotNull())
+    daily = rows.groupBy("station_id", F.to_date("dt_paris").alias("local_date")).agg(
+        F.max_by("city_name", "dt").alias("city_name"),
+        F.count(F.lit(1)).alias("n_obs"),
+        F.count("aqi").alias("n_aqi"),
+        F.min("aqi").alias("aqi_min"),
+        F.max("aqi").alias("aqi_max"),
+        F.avg("aqi").alias("aqi_mean"),
+        F.max_by("dominent_pol", F.struct("aqi", "dt")).alias("peak_pollutant"),
+    )
+    return daily.select(
+        "*", aqi_band_color("aqi_max").alias("peak_band_color"), aqi_band_label("aqi_max").alias("peak_band_label"),
+    )

@@ -127,6 +127,11 @@ def water_conformity_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.water_conformity(water_quality_clean_frame(spark, data_dir))
 
 
+def daily_air_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily air quality per station in local time: AQI range, mean, peak band and pollutant."""
+    return summaries.daily_air_quality(air_quality_clean_frame(spark, data_dir))
+
+
 def daily_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily weather per API city id in local time: temperature range and mean, humidity, rain."""
     return summaries.daily_weather(weather_clean_frame(spark, data_dir))

@@ -252,6 +252,21 @@ WHERE city_id IS NOT NULL AND dt IS NOT NULL
 GROUP BY city_id, CAST(dt_utc_plus2 AS DATE)
 """
 
+DAILY_AIR_QUALITY_SUMMARY_SQL = f"""
+SELECT *, CASE WHEN aqi_max IS NULL THEN NULL WHEN aqi_max <= 50 THEN 'green' WHEN aqi_max <= 100 THEN 'yellow'
+                 WHEN aqi_max <= 150 THEN 'orange' ELSE 'red' END AS peak_band_color,
+          CASE WHEN aqi_max IS NULL THEN NULL WHEN aqi_max <= 50 THEN 'Bon' WHEN aqi_max <= 100 THEN 'Modéré'
+               WHEN aqi_max <= 150 THEN 'Mauvais' ELSE 'Très mauvais' END AS peak_band_label
+FROM (
+    SELECT station_id, CAST(dt_paris AS DATE) AS local_date, arg_max(city_name, dt) AS city_name, count(*) AS n_obs,
+           count(aqi) AS n_aqi, min(aqi) AS aqi_min, max(aqi) AS aqi_max, avg(aqi) AS aqi_mean,
+           first(dominent_pol ORDER BY aqi DESC NULLS LAST, dt DESC) AS peak_pollutant
+    FROM ({AIR_QUALITY_CLEAN_SQL}) AS a
+    WHERE station_id IS NOT NULL AND dt IS NOT NULL
+    GROUP BY station_id, CAST(dt_paris AS DATE)
+) AS d
+"""
+
 _CUTOFF = "TIMESTAMP '2025-01-01 00:00:00'"
 
 
@@ -357,6 +372,7 @@ BY_QUERY = {
     "explode_attributions": EXPLODE_ATTRIBUTIONS_SQL,
     "water_conformity_by_city": WATER_CONFORMITY_BY_CITY_SQL,
     "daily_weather_summary": DAILY_WEATHER_SUMMARY_SQL,
+    "daily_air_quality_summary": DAILY_AIR_QUALITY_SUMMARY_SQL,
     "weather_incremental_load": WEATHER_INCREMENTAL_LOAD_SQL,
     "air_quality_incremental_load": AIR_QUALITY_INCREMENTAL_LOAD_SQL,
     "air_quality_incremental_load_literal": AIR_QUALITY_INCREMENTAL_LOAD_LITERAL_SQL,

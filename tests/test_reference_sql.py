@@ -35,6 +35,7 @@ JOBS = {
     "explode_attributions": stations.explode_attributions,
     "water_conformity_by_city": analysis.water_conformity_by_city,
     "daily_weather_summary": analysis.daily_weather_summary,
+    "daily_air_quality_summary": analysis.daily_air_quality_summary,
     "weather_incremental_load": loads.weather_incremental_load,
     "air_quality_incremental_load": loads.air_quality_incremental_load,
     "air_quality_incremental_load_literal": loads.air_quality_incremental_load_literal,
