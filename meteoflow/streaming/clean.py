@@ -93,6 +93,8 @@ def stream_clean(
         finally:
             candidates.unpersist()
 
+    # Zero rows appended: the target exists with its schema before the first micro-batch.
+    model(spark.createDataFrame([], RAW_SCHEMA)).write.mode("append").parquet(target)
     return _start(_read_stream(spark, source, RAW_SCHEMA, max_files_per_trigger), upsert, checkpoint, available_now, interval)
 
 
