@@ -25,23 +25,29 @@ def cut_at_spaces(text: str) -> list[str]:
 class PieceMemo(dict):
     """Value of each distinct piece of text, computed in bulk and forgotten beyond a size.
 
-    ``compute`` takes a list of new pieces and returns their values in order. The memo only
-    saves work: values come from ``compute`` whether or not the memo was emptied before.
+    ``compute`` takes a list of new pieces and returns their values in order. Beyond the size the
+    memo starts anew and takes over what it meets again, so frequent pieces stay. It only saves
+    work: the values are the same whether or not a piece was forgotten before.
     """
 
     def __init__(self, compute: Callable[[list[str]], Iterable], max_chars: int = 8_000_000):
         super().__init__()
         self.compute, self.max_chars, self.chars = compute, max_chars, 0
+        self.earlier: dict[str, object] = {}
 
     def learn(self, texts: Iterable[list[str]]) -> None:
         """Make sure that every piece of these texts has its value."""
         if self.chars > self.max_chars:
+            self.earlier = dict(self)
             self.clear()
             self.chars = 0
-        new = list({piece for text in texts for piece in text if piece not in self})
+        new = {piece for text in texts for piece in text if piece not in self}
         if new:
-            self.update(zip(new, self.compute(new), strict=True))
             self.chars += sum(map(len, new))
+            known = self.earlier.keys() & new
+            self.update({piece: self.earlier[piece] for piece in known})
+            unknown = list(new - known)
+            self.update(zip(unknown, self.compute(unknown), strict=True))
 
 
 def runs_of_texts(texts: list[str], max_chars: int = 2_000_000) -> Iterator[tuple[int, int]]:
