@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow.llm.components import least_reachable
-from meteoflow.session import read_table, work_dir
+from meteoflow.session import broadcast_if_small, read_table, work_dir
 
 ROWS = 5  # least hashes in one family key
 FAN_OUT = 16  # children of a tree node
@@ -221,7 +221,10 @@ def similar_documents(docs: DataFrame, percent: int = 90, width: int = 3) -> Dat
         ids = rows["doc_id"].to_numpy()
         return pd.DataFrame({"a": ids, "b": joined_labels(ids, [_unpack(s) for s in rows["shingles"]], percent)})
 
-    member_sets = sets.select("doc_id", "digest", "shingles").join(members.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # Most documents have no family. While the members' ids fit into memory, they go to the sets,
+    # and the other sets are not moved at all.
+    wanted = broadcast_if_small(members.select("doc_id"), max_rows=2_000_000)
+    member_sets = sets.select("doc_id", "digest", "shingles").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     links = placed.join(member_sets, "doc_id").groupBy("family", "low", "high").applyInPandas(join_block, "a long, b long")
     components = least_reachable(links)
 
