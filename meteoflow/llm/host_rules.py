@@ -44,8 +44,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         docs.withColumn("_text", F.coalesce("text", F.lit("")))
         .withColumn("_words", F.array_remove(F.split("_text", BLANKS), ""))
         .withColumn("_n", F.size("_words"))
-        .withColumn("_hashes", F.transform(words, lambda w: F.xxhash64(w)))
-        .withColumn("_windows", F.when(n < 4, F.array().cast("array<bigint>")).otherwise(F.zip_with(F.zip_with(F.slice("_hashes", 1, n - 2), F.slice("_hashes", 2, n - 2), lambda a, b: F.xxhash64(a, b)), F.slice("_hashes", 3, n - 2), lambda a, b: F.xxhash64(a, b))))
+        .withColumn("_windows", F.when(n < 4, F.array().cast("array<bigint>")).otherwise(F.transform(F.slice("_words", 1, n - 2), lambda w, i: F.xxhash64(w, words[i + 1], words[i + 2]))))
         .withColumn("_lines", _lines_with_words(F.col("_text")))
         .withColumn(
             "measures",
@@ -58,7 +57,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
                 F.size("_lines").cast("long").alias("n_lines"),
             ),
         )
-        .drop("_text", "_words", "_n", "_hashes", "_windows", "_lines")
+        .drop("_text", "_words", "_n", "_windows", "_lines")
     )
 
 
