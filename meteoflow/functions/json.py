@@ -9,34 +9,40 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meteoflow.functions.numbers import rounded_long
+from meteoflow.functions.numbers import rounded_long, try_double
 
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# Stands after the text; the parser stops after a complete value, so only text that leaves the
+# surrounding array open lets it get this far.
+_END = "end of text"
+
+
 def json_one_value_list(text: Column | str) -> Column:
-    """Text wrapped in brackets and parsed: ``array<variant>`` whose size is the number of values.
+    """Text followed by an end mark and parsed as one array: ``array<variant>``.
 
+    A text with exactly one value gives two elements, the value and the end mark.
     Callers that need the value more than once should project this first and apply
     :func:`single_value` to the projected column, so each text is parsed once.
     """
-    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit("]"))), "$", "array<variant>")
+    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(f',"{_END}"]'))), "$", "array<variant>")
 
 
 def single_value(items: Column | str) -> Column:
-    """The only element of a :func:`json_one_value_list` result, else NULL."""
+    """The only value in a :func:`json_one_value_list` result, else NULL."""
     items = _c(items)
-    return F.when(F.size(items) == 1, F.get(items, 0))
+    ended = F.try_variant_get(F.get(items, 1), "$", "string") == F.lit(_END)
+    return F.when((F.size(items) == 2) & ended, F.get(items, 0))
 
 
 def parse_json_strict(text: Column | str) -> Column:
     """Parse text that holds exactly one JSON value into a VARIANT, else NULL.
 
     NULL comes back for NULL, empty or invalid text, for text with more than one value or with
-    trailing characters, and for objects that repeat a key. ``try_parse_json`` alone stops after
-    the first value, so the text is wrapped in brackets and must yield a one-element array.
+    trailing characters (``{"a":1}] rest`` too), and for objects that repeat a key.
     """
     return single_value(json_one_value_list(text))
 
@@ -63,7 +69,7 @@ def jstr(v: Column | str, path: str) -> Column:
 
 def jdouble(v: Column | str, path: str) -> Column:
     """Number at ``path`` as a double, fraction kept; text that is not a number gives NULL."""
-    return F.try_variant_get(_c(v), path, "double")
+    return try_double(jstr(v, path))
 
 
 def jlong(v: Column | str, path: str) -> Column:

@@ -34,5 +34,9 @@ def rounded_long(text: Column | str) -> Column:
 
 
 def try_double(text: Column | str) -> Column:
-    """Text as a double with its fraction kept; NULL when not a number."""
-    return _c(text).try_cast("double")
+    """Text as a double with its fraction kept; NULL when not a decimal number.
+
+    A plain cast would also read ``NaN``, ``Infinity`` and Java's suffixes (``1d``).
+    """
+    c = _c(text)
+    return F.when(c.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), c.try_cast("double"))

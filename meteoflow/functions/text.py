@@ -35,5 +35,10 @@ def path_segment_encode(text: Column | str) -> Column:
 
 
 def shortest_number_text(x: Column | str) -> Column:
-    """A double as the shortest decimal text that reads back as the same double (48.8566)."""
-    return _c(x).cast("string")
+    """A double as the shortest plain decimal text that reads back as the same double (48.8566).
+
+    Small and large values come without an exponent: 0.0005, not 5.0E-4.
+    """
+    text = _c(x).cast("string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,20)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteoflow.functions.numbers import rounded_long
+from meteoflow.functions.numbers import rounded_long, try_double
 from meteoflow.functions.time import epoch_to_utc, utc_to_local
 from meteoflow.operators.dedup import LANDING_ORDER, keep_first
 from meteoflow.sources.raw import flatten_typed
@@ -63,7 +63,7 @@ def project_air_quality(
     d = r["data"]
 
     def measure(text):
-        return text.try_cast("double") if fractions else rounded_long(text)
+        return try_double(text) if fractions else rounded_long(text)
 
     base = records.select(
         *keep,

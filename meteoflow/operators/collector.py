@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.functions.bands import aqi_band_color, aqi_band_label
-from meteoflow.functions.json import is_object, is_text, jget, jlong, jstr, parse_json_strict
+from meteoflow.functions.json import is_object, is_text, jdouble, jget, jlong, jstr, parse_json_strict
 from meteoflow.functions.text import path_segment_encode, shortest_number_text
 from meteoflow.functions.time import seconds_between
 from meteoflow.operators.ordering import number_within
@@ -144,20 +144,20 @@ def air_quality_records(responses: DataFrame) -> DataFrame:
     iaqi = F.try_variant_get(p, "$.data.iaqi", "map<string,variant>")
     pollutants = F.transform_values(
         F.map_filter(iaqi, lambda k, v: F.coalesce(is_object(v), F.lit(False))),
-        lambda k, v: F.try_variant_get(v, "$.v", "string").try_cast("double"),
+        lambda k, v: jdouble(v, "$.v"),
     )
     attributions = F.try_variant_get(p, "$.data.attributions", "array<variant>")
     return r.where(ok).select(
         "batch_id", "seq", "city", "finished_at",
         F.concat(F.coalesce(jstr(p, "$.data.time.s"), F.lit("None")), F.lit("T"),
                  F.coalesce(jstr(p, "$.data.time.tz"), F.lit("None"))).alias("data_timestamp"),
-        jstr(p, "$.data.aqi").try_cast("double").alias("aqi"),
+        jdouble(p, "$.data.aqi").alias("aqi"),
         jstr(p, "$.data.dominentpol").alias("dominant_pollutant"),
         jstr(p, "$.data.city.name").alias("station_name"),
         jstr(p, "$.data.city.url").alias("station_url"),
-        jstr(p, "$.data.city.geo[0]").try_cast("double").alias("station_lat"),
-        jstr(p, "$.data.city.geo[1]").try_cast("double").alias("station_lon"),
-        pollutants.alias("pollutants"),
+        jdouble(p, "$.data.city.geo[0]").alias("station_lat"),
+        jdouble(p, "$.data.city.geo[1]").alias("station_lon"),
+        F.coalesce(pollutants, F.create_map().cast("map<string,double>")).alias("pollutants"),
         F.when(attributions.isNull(), F.lit(0)).otherwise(F.size(attributions)).cast("int").alias("n_attributions"),
         F.try_variant_get(p, "$.data.city.geo", "array<double>").alias("_geo"),
     )
@@ -177,7 +177,7 @@ def normalize_air_quality(records: DataFrame) -> DataFrame:
         "source", "city",
         F.date_format("finished_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
         F.concat(F.coalesce(jstr(p, "$.data.time.s"), F.lit("None")), F.lit("T"), F.coalesce(jstr(p, "$.data.time.tz"), F.lit("None"))).alias("data_timestamp"),
-        jstr(p, "$.data.aqi").try_cast("double").alias("aqi"),
+        jdouble(p, "$.data.aqi").alias("aqi"),
         jstr(p, "$.data.dominentpol").alias("dominant_pollutant"),
         F.struct(
             jstr(p, "$.data.city.name").alias("name"), jstr(p, "$.data.city.url").alias("url"),
@@ -185,7 +185,7 @@ def normalize_air_quality(records: DataFrame) -> DataFrame:
         ).alias("station"),
         F.transform_values(
             F.map_filter(iaqi, lambda k, v: F.coalesce(is_object(v), F.lit(False))),
-            lambda k, v: F.try_variant_get(v, "$.v", "string").try_cast("double"),
+            lambda k, v: jdouble(v, "$.v"),
         ).alias("pollutants"),
         F.try_variant_get(p, "$.data.attributions", "array<struct<name:string,url:string,logo:string>>").alias("attributions"),
         F.try_variant_get(p, "$.data.forecast.daily", "map<string,array<struct<day:string,avg:double,max:double,min:double>>>").alias("forecast"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteoflow.functions.json import is_object, is_text, jget, jlong, jstr
+from meteoflow.functions.json import is_object, is_text, jdouble, jget, jlong, jstr
 from meteoflow.functions.time import parse_iso_date, parse_iso_instant
 from meteoflow.sources.raw import distinct_batches, flatten_batches
 
@@ -64,7 +64,7 @@ def _pollutant_entries():
         F.map_entries(readings),
         lambda kv: F.struct(
             kv["key"].alias("pollutant"),
-            F.try_variant_get(kv["value"], "$.v", "string").try_cast("double").alias("value"),
+            jdouble(kv["value"], "$.v").alias("value"),
         ),
     )
 

@@ -49,12 +49,14 @@ def fetch_api_responses(spark: SparkSession, data_dir: str, batch_id: int | None
     they are used, so a recomputed task never calls the APIs again.
     """
     conf = {k: float(spark.conf.get(k, v)) for k, v in FETCH_SETTINGS.items()}
+    # For example meteoflow.fetch.key.aqicn = "token=..."; keys go to the calls and are never stored.
+    keys = {e: k for e in ("aqicn", "weather", "air_pollution") if (k := spark.conf.get(f"meteoflow.fetch.key.{e}", None))}
     batch_id = int(time.time()) if batch_id is None else batch_id
     kwargs = {"transport": transport} if transport is not None else {}
     fetched = fetch_responses(
         build_requests(spark, data_dir), batch_id,
         timeout=conf["meteoflow.fetch.timeoutSeconds"], min_interval=conf["meteoflow.fetch.pauseSeconds"],
-        partitions=int(conf["meteoflow.fetch.tasks"]), **kwargs,
+        partitions=int(conf["meteoflow.fetch.tasks"]), key_params=keys, **kwargs,
     )
     return replace_and_read(spark, fetched, target or work_dir(spark, "API_RESPONSES"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,7 +75,8 @@ def resource_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def water_refresh(spark: SparkSession, data_dir: str, target: str | None = None, clock=None) -> DataFrame:
     """The scheduled water job.
 
-    Takes the cut-off from the load log, selects archives whose cards are fresh, cleans and
+    Takes the cut-off from the given load log and the one that earlier runs left beside the
+    table, whichever is later, selects archives whose cards are fresh, cleans and
     matches their sample rows and loads them into the water table at ``target``, then records
     the load time and row count in a load log beside it. Returns the loaded rows.
 
@@ -83,7 +85,13 @@ def water_refresh(spark: SparkSession, data_dir: str, target: str | None = None,
     again without doubling rows; the next run starts from the new cut-off.
     """
     target = target or work_dir(spark, WATER_TABLE)
-    since = resources.load_cutoff(read_table(spark, data_dir, "load_log"), WATER_TABLE)
+    log = read_table(spark, data_dir, "load_log").select("table_name", "loaded_at")
+    try:
+        log = log.union(spark.read.parquet(f"{target}/load_log").select("table_name", "loaded_at"))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":  # the first run has no log of its own yet
+            raise
+    since = resources.load_cutoff(log, WATER_TABLE)
     titles = resources.select_fresh_resources(_cards(spark, data_dir), since).select(F.col("title").alias("archive")).distinct()
     samples = read_table(spark, data_dir, "water_samples").join(broadcast_if_small(titles), "archive", "left_semi")
     locations, aliases = _lookups(spark, data_dir)

@@ -49,11 +49,11 @@ def _fetch(transport: Transport, timeout: float, min_interval: float, key_params
                 status = body = error = None
                 try:
                     status, body = transport(url, timeout)
-                    last = time.monotonic()  # the pause spaces out requests a server answered
                 except Exception as exc:  # a failure stays in its own row
                     error = f"{type(exc).__name__}: {exc}"
                     if key:  # error texts may echo the address; the key is never stored
                         error = error.replace(key, "<key>")
+                last = time.monotonic()  # failed requests are followed by a pause as well
                 finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                 out.append((row.endpoint, row.batch_id, row.seq, row.name, status, body, error, started, finished))
             yield pd.DataFrame(out, columns=["source", "batch_id", "seq", "city", "http_status", "body", "error", "started_at", "finished_at"])
