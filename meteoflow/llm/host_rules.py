@@ -80,14 +80,14 @@ def judge_documents(docs: DataFrame, carry: list[str] | None = None, host: str =
     path = work_dir(spark, "host-rules")
     (
         measure_texts(docs.select(row.alias("doc"), "text", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host")))
-        .select(
-            "doc", "measures", "host",
-            ((m["n_words"] < 50) | (100 * m["n_repeat_words"] > 50 * m["n_words"])).alias("base_failed"),
-            ((100 * m["n_symbols"] > 10 * m["n_words"]) | (100 * m["n_dup_lines"] > 30 * m["n_lines"])).alias("marked"),
-        )
+        .select("doc", "measures", "host")
         .write.parquet(path)
     )
-    judged = spark.read.parquet(path)
+    # The rules read stored measures; in one plan with the measuring they would repeat it.
+    judged = spark.read.parquet(path).withColumns({
+        "base_failed": (m["n_words"] < 50) | (100 * m["n_repeat_words"] > 50 * m["n_words"]),
+        "marked": (100 * m["n_symbols"] > 10 * m["n_words"]) | (100 * m["n_dup_lines"] > 30 * m["n_lines"]),
+    })
     hosts = judged.groupBy("host").agg(F.count("*").alias("n"), F.count_if("marked").alias("failed"))
     # Method of moments: the spread of the hosts' rates beyond chance sets the prior's weight.
     rate = F.col("failed") / F.col("n")
