@@ -22,29 +22,28 @@ def _lines_with_words(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
 
-def _repeated_words(windows: Column) -> Column:
-    """Words covered by three-word windows that occur twice or more, from the windows' hashes.
+def _words_in_repeats(pairs: Column) -> Column:
+    """Words covered by three-word windows that occur twice or more.
 
-    Sorting (hash, position) pairs brings equal windows together. The positions found, sorted
-    again, each cover three words less their overlap with the next window.
+    ``pairs`` holds (hash, position) of every window in sorted order, so equal windows are
+    neighbours. It must be a column of its own: it is looked up for every element.
     """
-    pairs = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    # The comparison with a neighbour works on two arrays shifted against each other.
-    same_as_next = F.zip_with(F.slice(pairs, 1, F.size(pairs) - 1), F.slice(pairs, 2, F.size(pairs) - 1), lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])))
-    at = F.array_sort(F.array_distinct(F.flatten(F.array_compact(same_as_next))))
-    gaps = F.zip_with(at, F.slice(at, 2, F.size(at)), lambda a, b: F.least(F.lit(3), F.coalesce(b - a, F.lit(3))))
-    return F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap)
+    repeated = F.filter(pairs, lambda p, k: (p["h"] == F.get(pairs, k - 1)["h"]) | (p["h"] == F.get(pairs, k + 1)["h"]))
+    covered = F.flatten(F.transform(repeated, lambda p: F.array(p["i"], p["i"] + 1, p["i"] + 2)))
+    return F.size(F.array_distinct(covered))
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
     """Add the measures of ``text`` as a struct ``measures``; a null text has no words or lines."""
     n = F.col("_n")
     words = F.col("_words")
+    repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
     return (
         docs.withColumn("_text", F.coalesce("text", F.lit("")))
         .withColumn("_words", F.array_remove(F.split("_text", BLANKS), ""))
         .withColumn("_n", F.size("_words"))
         .withColumn("_windows", F.when(n < 4, F.array().cast("array<bigint>")).otherwise(F.transform(F.slice("_words", 1, n - 2), lambda w, i: F.xxhash64(w, words[i + 1], words[i + 2]))))
+        .withColumn("_pairs", F.when(repeats, F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
         .withColumn("_lines", _lines_with_words(F.col("_text")))
         .withColumn(
             "measures",
@@ -53,11 +52,11 @@ def measure_texts(docs: DataFrame) -> DataFrame:
                 F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
                 F.length(F.regexp_replace("_text", f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
                 (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-                F.when(F.size(F.array_distinct("_windows")) == F.size("_windows"), F.lit(0)).otherwise(_repeated_words(F.col("_windows"))).cast("long").alias("n_repeat_words"),
+                F.when(F.col("_pairs").isNull(), F.lit(0)).otherwise(_words_in_repeats(F.col("_pairs"))).cast("long").alias("n_repeat_words"),
                 F.size("_lines").cast("long").alias("n_lines"),
             ),
         )
-        .drop("_text", "_words", "_n", "_windows", "_lines")
+        .drop("_text", "_words", "_n", "_windows", "_pairs", "_lines")
     )
 
 
