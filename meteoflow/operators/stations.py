@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.functions.json import is_object, is_text, jdouble, jget, jlong, jstr
 from meteoflow.functions.time import parse_iso_date, parse_iso_instant
-from meteoflow.sources.raw import distinct_batches, flatten_batches
+from meteoflow.sources.raw import flatten_batches
 
 ELEMENT_KEY = ("batch_id", "pos")
 
 
 def station_elements(raw: DataFrame) -> DataFrame:
-    """Distinct elements of the raw air-quality table: ``batch_id, ingested_at, pos, element``.
+    """Elements of the raw air-quality table: ``batch_id, ingested_at, pos, element``.
 
-    Copies of a batch count once, so ``(batch_id, pos)`` names one element.
+    Copies of a batch give copies of its elements. The tables below read their fields first and
+    then keep one row per ``(batch_id, pos)``, so the shuffle moves fields and never raw JSON.
     """
-    return flatten_batches(distinct_batches(raw))
+    return flatten_batches(raw)
+
+
+def _once(rows: DataFrame) -> DataFrame:
+    return rows.dropDuplicates(list(ELEMENT_KEY))
+
+
+def _inline_once(payloads: DataFrame, entries: Column) -> DataFrame:
+    return _once(payloads.select(*ELEMENT_KEY, _idx(), entries.alias("_entries"))).select(*ELEMENT_KEY, "idx", F.inline("_entries"))
 
 
 def ok_payloads(elements: DataFrame) -> DataFrame:
@@ -54,7 +63,7 @@ HEADER_COLUMNS = ["idx", "city_name", "city_url", "latitude", "longitude", "aqi"
 def station_header(payloads: DataFrame) -> DataFrame:
     """One row per observation: station, link, float coordinates, AQI, dominant pollutant and
     the zoned measurement instant (``time.iso`` read with its offset)."""
-    return payloads.select("batch_id", "pos", *_header_columns())
+    return _once(payloads.select(*ELEMENT_KEY, *_header_columns()))
 
 
 def _pollutant_entries():
@@ -107,17 +116,17 @@ def _attribution_entries():
 
 def explode_pollutants(payloads: DataFrame) -> DataFrame:
     """One row per observation and ``data.iaqi`` key: ``(batch_id, pos, idx, pollutant, value)``."""
-    return payloads.select("batch_id", "pos", _idx(), F.inline(_pollutant_entries()))
+    return _inline_once(payloads, _pollutant_entries())
 
 
 def explode_forecast(payloads: DataFrame) -> DataFrame:
     """One row per observation, forecast pollutant and daily entry."""
-    return payloads.select("batch_id", "pos", _idx(), F.inline(_forecast_entries()))
+    return _inline_once(payloads, _forecast_entries())
 
 
 def explode_attributions(payloads: DataFrame) -> DataFrame:
     """One row per observation and data provider: name, link and logo."""
-    return payloads.select("batch_id", "pos", _idx(), F.inline(_attribution_entries()))
+    return _inline_once(payloads, _attribution_entries())
 
 
 def station_fanout(payloads: DataFrame) -> DataFrame:
@@ -127,14 +136,14 @@ def station_fanout(payloads: DataFrame) -> DataFrame:
     Equal to three left joins of the child tables on ``(batch_id, pos)``: an observation with P
     readings, F forecast entries and A attributions gives max(1,P)·max(1,F)·max(1,A) rows and a
     missing child leaves NULLs. Built with chained ``explode_outer`` on each element, so the
-    fan-out happens where the element is, without shuffling any side.
+    fan-out happens where the element is; only one row per element is shuffled before it.
     """
-    base = payloads.select(
+    base = _once(payloads.select(
         "batch_id", "pos", *_header_columns(),
         _pollutant_entries().alias("_p"),
         _forecast_entries().alias("_f"),
         _attribution_entries().alias("_a"),
-    )
+    ))
     header_cols = ["batch_id", "pos", *HEADER_COLUMNS]
     p = base.select(*header_cols, "_f", "_a", F.explode_outer("_p").alias("p"))
     f = p.select(*header_cols, "p", "_a", F.explode_outer("_f").alias("f"))
@@ -168,6 +177,6 @@ def air_quality_rejects(elements: DataFrame) -> DataFrame:
     message = F.when(F.coalesce(is_text(message_v), F.lit(False)), jstr(e, "$.message")).when(
         F.coalesce(is_text(data_v), F.lit(False)), jstr(e, "$.data")
     )
-    return elements.where(~F.coalesce(ok, F.lit(False))).select(
+    return _once(elements.where(~F.coalesce(ok, F.lit(False))).select(
         "batch_id", "pos", "ingested_at", jstr(e, "$.status").alias("status"), message.alias("message")
-    )
+    ))

@@ -36,11 +36,3 @@ def flatten_typed(raw: DataFrame, fields: dict, text_col: str = "raw_json") -> D
     parsed = rows.select("batch_id", "ingested_at", json_one_value_list(F.col(text_col)).alias("_values"))
     records = F.try_variant_get(single_value("_values"), "$", f"array<{struct_type(fields)}>")
     return parsed.select("batch_id", "ingested_at", F.posexplode(records).alias("pos", "record"))
-
-
-def distinct_batches(raw: DataFrame) -> DataFrame:
-    """Keep one row per ``batch_id``: rows sharing a batch id are copies of the same poll.
-
-    This is a grouped aggregation, so copies collapse in each task before the shuffle.
-    """
-    return raw.dropDuplicates(["batch_id"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from meteoflow.operators import air_quality as aq
-from meteoflow.operators import water
+from meteoflow.operators import stations, water
 from meteoflow.operators import weather as wx
 from meteoflow.session import read_table
 
@@ -51,3 +51,12 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     scan = [line for line in _plan(df).split("\n") if "FileScan" in line and "water_samples" in line][0]
     assert "cddept" not in scan and "heureprel" not in scan
     assert "PushedFilters: [IsNotNull(archive), IsNotNull(member)" in scan
+
+
+def test_station_tables_shuffle_fields_not_json(spark, sf001):
+    elements = stations.station_elements(read_table(spark, sf001, "aqicn_raw"))
+    tables = [f(stations.ok_payloads(elements)) for f in (stations.station_header, stations.explode_forecast, stations.station_fanout)]
+    for df in [*tables, stations.air_quality_rejects(elements)]:
+        plan = _plan(df)
+        assert len(_hash_exchanges(plan)) == 1
+        assert "partial_first(" in plan and not re.search(r"partial_first\((element|raw_json)", plan)
