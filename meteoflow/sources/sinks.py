@@ -30,9 +30,14 @@ def append_table(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
+# Times with microseconds, as tables store them.
+_CSV_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def write_csv(df: DataFrame, path: str) -> int:
     """Write ``df`` as CSV with a header line: text with commas, quotes or line breaks quoted,
-    inner quotes doubled, NULL as an empty field, no trimming. Returns the rows written."""
+    inner quotes doubled, NULL as an empty field, empty text as ``""``, times with microseconds,
+    no trimming. Returns the rows written."""
     observed, obs = _observed(df, "csv")
     (
         observed.write.mode("overwrite")
@@ -40,6 +45,8 @@ def write_csv(df: DataFrame, path: str) -> int:
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")
+        .option("emptyValue", '""')
+        .options(**_CSV_TIMES)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -48,13 +55,20 @@ def write_csv(df: DataFrame, path: str) -> int:
 
 
 def read_csv_export(spark, path: str, schema) -> DataFrame:
-    """Read back a folder written by :func:`write_csv` with the table's schema."""
+    """Read back a folder written by :func:`write_csv` with the table's schema.
+
+    The reader gives unquoted empty fields the null mark, here a control character that no text
+    consists of, so that they stay apart from quoted empty text.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("nullValue", "\x00")
+        .option("emptyValue", "")
+        .options(**_CSV_TIMES)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

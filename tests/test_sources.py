@@ -10,6 +10,8 @@ import zipfile
 
 
 from meteoflow.operators import collector
+from meteoflow.plans import clean, loads
+from meteoflow.session import read_table
 from meteoflow.sources.http import fetch_responses
 from meteoflow.sources.listing import extract_resource_cards, parse_cards
 from meteoflow.sources.sinks import append_table, export_csv, export_parquet, materialize_table, read_csv_export
@@ -95,7 +97,7 @@ def test_fetch_isolates_failures(spark):
 def test_sinks_round_trip(spark):
     d = tempfile.mkdtemp(prefix="sinks-")
     df = spark.createDataFrame(
-        [(1, 'a, "b"\nc', None, dt.datetime(2024, 1, 1, 1, 2, 3)), (2, "", " pad ", None), (2, "", " pad ", None)],
+        [(1, 'a, "b"\nc', None, dt.datetime(2024, 1, 1, 1, 2, 3, 456789)), (2, "", " pad ", None), (2, "", " pad ", None)],
         "id long, text string, other string, ts timestamp_ntz",
     )
     assert materialize_table(df, f"{d}/t") == 3
@@ -104,9 +106,7 @@ def test_sinks_round_trip(spark):
     counts = {r.table_name: r.n_rows for r in export_csv({"T": df}, f"{d}/csv").collect()}
     assert counts == {"T": 3}
     back = read_csv_export(spark, f"{d}/csv/T", df.schema)
-    assert sorted(map(tuple, back.collect()), key=str) == sorted(
-        [(1, 'a, "b"\nc', None, dt.datetime(2024, 1, 1, 1, 2, 3)), (2, None, " pad ", None), (2, None, " pad ", None)], key=str
-    )
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
     header = open([os.path.join(f"{d}/csv/T", f) for f in os.listdir(f"{d}/csv/T") if f.endswith(".csv")][0]).readline()
     assert header.strip() == "id,text,other,ts"
     assert {r.n_rows for r in export_parquet({"T": df}, f"{d}/pq").collect()} == {3}
@@ -125,3 +125,10 @@ def test_fetch_pauses_between_answered_requests(spark):
     rows = sorted(fetch_responses(requests, 1, transport=transport, min_interval=0.3).collect(), key=lambda r: r.seq)
     gaps = [(b.started_at - a.finished_at).total_seconds() for a, b in zip(rows, rows[1:])]
     assert len(rows) == 4 and all(g >= 0.29 for g in gaps)
+
+
+def test_clean_exports_read_back_exactly(spark, sf001, tmp_path):
+    loads.export_clean_csv(spark, sf001, str(tmp_path))
+    for name, table in {"AQICN_CLEAN": clean.air_quality_clean_frame(spark, sf001), "AQICN_API": read_table(spark, sf001, "aqicn_raw")}.items():
+        back = read_csv_export(spark, f"{tmp_path}/{name}", table.schema)
+        assert back.count() == table.count() and back.exceptAll(table).isEmpty()
