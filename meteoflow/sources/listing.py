@@ -20,53 +20,50 @@ _CARD_SCHEMA = "page_id bigint, card_pos int, title string, updated_text string,
 
 
 class _CardParser(HTMLParser):
-    """Collects, per card ``div``, its trimmed text lines and its first download link."""
+    """Collects, per card ``div``, its trimmed text lines and the targets of its download links.
+
+    Cards come in the order in which they open; a card inside another counts for both.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.cards: list[tuple[list[str], str | None]] = []
-        self._depth = 0  # open divs inside the current card, the card's own div included
-        self._lines: list[str] = []
-        self._link: str | None = None
+        self.cards: list[tuple[list[str], list[str | None]]] = []
+        self._depth = 0  # open divs
+        self._open: list[tuple[int, int]] = []  # open cards: depth of the div, place in ``cards``
 
     def handle_starttag(self, tag, attrs):
         a = dict(attrs)
         classes = set((a.get("class") or "").split())
         if tag == "div":
-            if self._depth:
-                self._depth += 1
-            elif CARD_CLASSES <= classes:
-                self._depth, self._lines, self._link = 1, [], None
-        elif tag == "a" and self._depth and self._link is None and LINK_CLASS in classes:
-            self._link = a.get("href")
+            self._depth += 1
+            if CARD_CLASSES <= classes:
+                self._open.append((self._depth, len(self.cards)))
+                self.cards.append(([], []))
+        elif tag == "a" and LINK_CLASS in classes:
+            for _, k in self._open:
+                self.cards[k][1].append(a.get("href"))
 
     def handle_endtag(self, tag):
         if tag == "div" and self._depth:
+            if self._open and self._open[-1][0] == self._depth:
+                self._open.pop()
             self._depth -= 1
-            if self._depth == 0:
-                self.cards.append((self._lines, self._link))
 
     def handle_data(self, data):
-        if self._depth:
-            text = data.strip()
-            if text:
-                self._lines.append(text)
-
-    def close(self):
-        super().close()
-        if self._depth:  # a card left open at the end of the page still counts
-            self.cards.append((self._lines, self._link))
-            self._depth = 0
+        text = data.strip()
+        if text:
+            for _, k in self._open:
+                self.cards[k][0].append(text)
 
 
 def parse_cards(html: str | None) -> list[tuple[list[str], str | None]]:
-    """Cards of one page in document order: (text lines, download link or None)."""
+    """Cards of one page in document order: (text lines, target of the first download link or None)."""
     if not html:
         return []
     p = _CardParser()
     p.feed(html)
     p.close()
-    return p.cards
+    return [(lines, links[0] if links else None) for lines, links in p.cards]
 
 
 def _cards_of_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

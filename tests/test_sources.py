@@ -67,6 +67,14 @@ def test_listing_cards(spark):
     assert rows[0].updated_text == "Mis à jour le 12 août 2025" and rows[2].updated_text is None
 
 
+def test_nested_cards_and_links_without_target():
+    card = '<div class="border border-gray-default overflow-auto">'
+    link = '<a class="matomo_download" href="x">get</a>'
+    assert parse_cards(f"{card}outer<div>{card}inner{link}</div></div>end</div>after") == [(["outer", "inner", "get", "end"], "x"), (["inner", "get"], "x")]
+    assert parse_cards(f'{card}<a class="matomo_download">none</a>{link}</div>') == [(["none", "get"], None)]
+    assert parse_cards(f"</div>{card}left open") == [(["left open"], None)]
+
+
 def test_fetch_isolates_failures(spark):
     locations = spark.createDataFrame([(0, "Le Vaudrec", 49.6112, 0.6841), (1, "Sorel", 45.398, 4.0731)], "ord int, name string, lat double, lon double")
     requests = collector.build_requests(locations, "https://aq.test", "https://ow.test")
