@@ -1,7 +1,7 @@
 """Preparing a document corpus for training, stage by stage.
 
 Each stage takes the documents that the stage before it kept, as a stored table, and returns
-documents again; the last one returns their token digests.
+documents again; the last one returns their token ids and the text these decode to.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meteoflow.llm.host_rules import keep_good_documents
 from meteoflow.llm.mixing import mixed_documents
-from meteoflow.llm.piece_codec import piece_digests
+from meteoflow.llm.piece_codec import encode_documents
 from meteoflow.llm.shingle_join import drop_similar
 from meteoflow.llm.toxicity import drop_toxic
 from meteoflow.session import read_table, work_dir
@@ -39,8 +39,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Piece counts and checksums of ids and decoded text."""
-    return piece_digests(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Piece ids of every document, and the text they decode to."""
+    return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
 STAGES = [

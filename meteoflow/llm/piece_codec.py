@@ -8,8 +8,8 @@ at once, and compacts the array; words without a pair leave it. Results are thos
 
 from __future__ import annotations
 
-import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -155,28 +155,28 @@ class PieceVocabulary:
 def _round_trips(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
     vocabulary = PieceVocabulary(model)
 
-    def values(words: list[str]) -> Iterator[tuple[int, str, str]]:
+    def values(words: list[str]) -> Iterator[tuple[bytes, str]]:
         for ids in vocabulary.encode_words([w.replace(" ", _SPACE) for w in words]):
-            yield len(ids), ",".join(map(str, ids)), vocabulary.surface(ids)
+            yield array("i", ids).tobytes(), vocabulary.surface(ids)
 
     memo = PieceMemo(values, max_chars=5_000_000)
     for batch in batches:
-        ids, texts = batch.column(0), batch.column(1).to_pylist()
+        doc_ids, texts = batch.column(0), batch.column(1).to_pylist()
         for a, b in runs_of_texts(texts):
             words = [vocabulary.words(t) for t in texts[a:b]]
             memo.learn(words)
-            counts, id_hashes, text_hashes = [], [], []
+            packed, decoded = [], []
             for text in words:
                 found = [memo[w] for w in text]
-                plain = "".join([f[2] for f in found]).removeprefix(" ")
-                counts.append(sum([f[0] for f in found]))
-                id_hashes.append(hashlib.sha256(",".join([f[1] for f in found]).encode()).hexdigest())
-                text_hashes.append(hashlib.sha256(plain.encode()).hexdigest())
-            yield pa.RecordBatch.from_arrays([ids[a:b], pa.array(counts, pa.int64()), pa.array(id_hashes), pa.array(text_hashes)], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                packed.append(b"".join([f[0] for f in found]))
+                decoded.append("".join([f[1] for f in found]).removeprefix(" "))
+            ends = np.cumsum([0, *map(len, packed)]) // array("i").itemsize
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.intc), pa.int32()))
+            yield pa.RecordBatch.from_arrays([doc_ids[a:b], ids, pa.array(decoded, pa.string())], names=["doc_id", "ids", "text"])
 
 
-def piece_digests(docs: DataFrame, model_file: str) -> DataFrame:
-    """Encode every text, decode the ids again, and report both as checksums.
+def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
+    """Rows ``(doc_id, ids, text)``: the piece ids of every text, and the text they decode to.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored, repeated rows are kept, and
     a null text counts as empty: no ids, and an empty decoded text.
@@ -184,11 +184,16 @@ def piece_digests(docs: DataFrame, model_file: str) -> DataFrame:
     with open(model_file, "rb") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())  # a fixed vocabulary file
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        lambda batches: _round_trips(batches, model.value), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+        lambda batches: _round_trips(batches, model.value), "doc_id long, ids array<int>, text string"
     )
 
 
 def document_piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Piece ids and decoded text of every document, as counts and checksums."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return piece_digests(read_table(spark, data_dir, "documents"), model)
+    return encode_documents(read_table(spark, data_dir, "documents"), model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )

@@ -68,6 +68,21 @@ def test_pieces_match_the_library():
         assert ours.decode(ids) == library.decode(ids)
 
 
+def test_encoded_documents_hold_ids_and_text(spark, docs, monkeypatch):
+    from sentencepiece import SentencePieceProcessor
+
+    import corpus_pipeline
+
+    monkeypatch.setenv("TOKENIZER_DIR", TOKENIZERS)
+    reader = SentencePieceProcessor(model_file=os.path.join(TOKENIZERS, "piece_bpe_32k.model"))
+    last_stage = corpus_pipeline.STAGES[-1][1]
+    found = {r.doc_id: r for r in last_stage(spark, docs, "").collect()}
+    assert len(found) == docs.count()
+    for doc in docs.collect():
+        ids = reader.encode(doc.text or "")
+        assert (found[doc.doc_id].ids, found[doc.doc_id].text) == (ids, reader.decode(ids))
+
+
 def test_counts_hold_at_every_prefix():
     from tokenizers import Tokenizer
 
