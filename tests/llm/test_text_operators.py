@@ -190,7 +190,19 @@ def test_replies_follow_what_they_quote(spark):
     messages = spark.createDataFrame([(c, t, "user", x) for c, t, x in rows], "conv_id long, turn long, role string, text string")
     found = {(r.conv_id, r.turn): (r.reply_to, r.thread, r.text) for r in quotations.reply_threads(messages).collect()}
     assert found[1, 2] == (0, 0, "Yes.") and found[1, 3] == (2, 0, "Good.") and found[1, 1] == (None, 1, "Other matter.")
-    assert found[1, 4] == (None, 4, "") and found[None, 0] == (None, 0, "") and len(found) == 7
+    assert found[1, 4] == (None, 4, "") and found[None, 0] == (None, 0, "> Yes.") and len(found) == 7
+
+
+def test_quotations_from_elsewhere_stay(spark):
+    # Made-up messages.
+    forwarded = "Look:\n> Prices rise\n>\n> again in May.\nWhat now?"
+    code = "On Tue Bob wrote:\n> What now?\n>\nTry\n>>> print(1)\nor wait."
+    nested = "On Wed Cy wrote:\n> On Tue Bob wrote:\n>> What now?\n> Try\n>>>> print(1)\n> or wait.\nThanks"
+    unknown = "On Thu Di wrote:\n> Never said here.\nRight."
+    rows = [(0, forwarded), (1, code), (2, ">> Prices rise\n>>\n>> again in May.\n> What now?\nSell."), (3, nested), (4, unknown), (5, "> Prices rise\nAs I read, too."), (6, "> Sell.\nNo.\n>\n>\nNever.")]
+    messages = spark.createDataFrame([(1, t, "user", x) for t, x in rows], "conv_id long, turn long, role string, text string")
+    found = {r.turn: (r.reply_to, r.text) for r in quotations.reply_threads(messages).collect()}
+    assert found == {0: (None, forwarded), 1: (0, "Try\n>>> print(1)\nor wait."), 2: (0, "Sell."), 3: (1, "Thanks"), 4: (None, unknown), 5: (None, rows[5][1]), 6: (2, "No.\n>\n>\nNever.")}
 
 
 def test_empty_tables(docs):
