@@ -27,9 +27,15 @@ from pyspark.sql import functions as F
 from meteoflow.llm.boosted_trees import BoostedTrees
 from meteoflow.session import read_table
 
+_ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
+# Elements of a page that end a drawing without an end tag.
+_AFTER_DRAWING = r"(?:body|blockquote|center|dd|div|dl|dt|h[1-6]|li|menu|ol|p|pre|table|ul)(?=[\s/>])"
+# A head has no rule of its own: all its text stands in elements that are unseen by themselves, and
+# its end tag may be missing.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|head|noscript|template|textarea|select|svg|iframe)\b(?:.*?</\1\s*>|.*\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|textarea|select|iframe)(?![^\s/>])(?:.*?</\1\s*>|.*\Z)"
+    rf"|<svg(?![^\s/>]){_ATTRIBUTES}(?:(?<=/)>|>(?:[^<]+|<(?!/svg\s*>|{_AFTER_DRAWING}))*(?:</svg\s*>)?)"
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({_ATTRIBUTES})>|<[!?/][^>]*>",
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)

@@ -184,6 +184,15 @@ def test_main_text_of_odd_pages(spark):
     assert [r.text for r in main_text.extract_main_text(rows, main_text.fit_main_text()).orderBy("page_id").collect()] == ["Head & tail\nOne two\nThree", "", ""]
 
 
+@pytest.mark.parametrize("before", [
+    "<html><head><title>Name</title><meta charset=utf-8><body>", "<head><title>Name</title><style>p {}</style>", "<head><title>Name</title></head>",
+    '<svg viewBox="0 > 1"/>', "<svg><path d='M0'/><text>Name</text></svg>", "<svg><path d='M0'/>", "<svg-icon></svg-icon>",
+])
+def test_text_after_open_heads_and_drawings_is_read(before):
+    page = main_text.parse_page(before + "<p>One</p><svg/><p>Two <svg class=x /> three</p>")
+    assert [text for _, text in page.blocks] == ["One", "Two three"]
+
+
 def test_replies_follow_what_they_quote(spark):
     # Made-up messages.
     rows = [(1, 0, "Shall we\nmeet at noon?"), (1, 1, "Other matter."), (1, 2, "On Monday Ann wrote:\n> Shall we meet\n> at noon?\nYes."), (1, 3, ">> meet at noon?\n> Yes.\nGood."), (1, 4, None), (None, 0, "> Yes."), (1, None, "x")]
