@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import random
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -48,7 +47,6 @@ BLOCKS = frozenset(
 ONE_AT_A_TIME = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
 # Without names of their own, these stay or go with the element around them.
 PARTS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th tbody thead tfoot pre blockquote".split())
-_MOST_NAMES = 48
 
 
 @dataclass
@@ -137,11 +135,16 @@ class PageFeatures:
 
     def __call__(self, pages: list[Page]) -> np.ndarray:
         tables = [self._page(p) for p in pages]
-        own, above = (np.concatenate([t[k] for t in tables]) for k in (0, 1))
-        bits = np.arange(len(self.bit), dtype=np.uint64)
-        return np.c_[np.concatenate([t[2] for t in tables]), own[:, None] >> bits & np.uint64(1), above[:, None] >> bits & np.uint64(1)].astype(np.float32)
+        own, above = (self._bits([mask for t in tables for mask in t[k]]) for k in (0, 1))
+        return np.c_[np.concatenate([t[2] for t in tables]).astype(np.float32), own, above]
 
-    def _page(self, page: Page) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _bits(self, masks: list[int]) -> np.ndarray:
+        """One column for each known word."""
+        size = (len(self.bit) + 7) // 8
+        packed = np.frombuffer(b"".join([m.to_bytes(size, "little") for m in masks]), np.uint8).reshape(len(masks), size)
+        return np.unpackbits(packed, axis=1, count=len(self.bit), bitorder="little")
+
+    def _page(self, page: Page) -> tuple[list[int], list[int], np.ndarray]:
         n = len(page.parent)
         own, above, depth = [0] * n, [0] * n, [0] * n
         chars, last, children, place = [0] * n, list(range(n)), [0] * n, [0] * n
@@ -162,7 +165,7 @@ class PageFeatures:
             np.log1p(below), np.log1p(chars), (links[end] - links[:-1]) / (below + 1), below / (end - np.arange(n)), below / whole, below / (below[up] + 1),
             upto[:-1] / whole, depth, place, np.array(children)[up], np.array(place) / np.maximum(1, np.array(children)[up]), children,
         ]
-        return np.array(own, np.uint64), np.array(above, np.uint64), numbers
+        return own, above, numbers
 
 
 def best_choice(parent: list[int], log_odds: list[float]) -> list[bool]:
@@ -177,14 +180,19 @@ def best_choice(parent: list[int], log_odds: list[float]) -> list[bool]:
     return chosen
 
 
-def _made_up_page(rng: random.Random) -> str:
-    """A page after common templates; words of the article begin with "m", all others with "s"."""
+def made_up_page(rng: random.Random, by_class: bool = False) -> str:
+    """A page after common templates; words of the article begin with "m", all others with "s".
+
+    With ``by_class``, only the class tells what a block is for: all blocks are ``div`` elements.
+    """
 
     def words(kind: str, low: int, high: int) -> str:
         return " ".join(kind + "x" * rng.randint(1, 8) for _ in range(rng.randint(low, high)))
 
     def wrap(tags: str, names: str, inner: str) -> str:
         tag, name = rng.choice(tags.split()), rng.choice(names.split())
+        if by_class:
+            return f'<div class="{name}">{inner}</div>'
         plain = tag in ("nav", "header", "footer", "aside", "form", "main") or tag == "article" and "post" in names
         named = "" if plain and rng.random() < 0.5 else f' {rng.choice(["class", "id"])}="{name}"'
         return f"<{tag}{named}>{inner}</{tag}>"
@@ -245,9 +253,8 @@ class MainTextModel:
 def fit_main_text(pages: int = 1000, seed: int = 8) -> MainTextModel:
     """Fit the trees on ``pages`` made-up pages; an element counts as kept if article text is in it."""
     rng = random.Random(seed)
-    parsed = [parse_page(_made_up_page(rng)) for _ in range(pages)]
-    words = Counter(w for p in parsed for names in p.names for w in name_words(names))
-    features = PageFeatures([w for w, _ in words.most_common(_MOST_NAMES)])
+    parsed = [parse_page(made_up_page(rng)) for _ in range(pages)]
+    features = PageFeatures(sorted({w for p in parsed for names in p.names for w in name_words(names)}))
     wanted = []
     for page in parsed:
         has = [0] * len(page.parent)

@@ -184,6 +184,14 @@ def test_main_text_of_odd_pages(spark):
     assert [r.text for r in main_text.extract_main_text(rows, main_text.fit_main_text()).orderBy("page_id").collect()] == ["Head & tail\nOne two\nThree", "", ""]
 
 
+def test_blocks_named_by_class_alone_are_told_apart():
+    rng = random.Random(99)  # other pages than those learnt from
+    pages = [main_text.parse_page(main_text.made_up_page(rng, by_class=True)) for _ in range(600)]
+    found = [text.split("\n") for text in main_text.fit_main_text().texts(pages)]
+    right = [[t for _, t in page.blocks if t[0] == "m"] == [t for t in text if t] for page, text in zip(pages, found, strict=True)]
+    assert np.mean(right) > 0.9
+
+
 @pytest.mark.parametrize("before", [
     "<html><head><title>Name</title><meta charset=utf-8><body>", "<head><title>Name</title><style>p {}</style>", "<head><title>Name</title></head>",
     '<svg viewBox="0 > 1"/>', "<svg><path d='M0'/><text>Name</text></svg>", "<svg><path d='M0'/>", "<svg-icon></svg-icon>",
