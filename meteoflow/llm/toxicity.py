@@ -3,8 +3,8 @@
 Words, their beginnings and their exclamation marks score the log-odds of standing in toxic
 rather than clean text, smoothed by a Dirichlet prior from both; a word takes its highest score,
 and words without a clear leaning cost a little. One pass
-over a text finds each stretch whose running score rises above zero, and its best end. How high
-such scores come by chance in clean text follows an extreme-value law, which turns a score and
+over a text finds all maximal scoring segments: stretches that no longer or shorter one around
+or inside them outscores. How high such scores come by chance in clean text follows an extreme-value law, which turns a score and
 the text's length into evidence; a logistic curve over the evidence gives the probability.
 """
 
@@ -67,31 +67,40 @@ class ToxicityModel:
         self.words = _WordScores(self.scores)
 
     def passages(self, words: list[bytes]) -> list[tuple[int, int, float]]:
-        """Stretches ``(first, end, score)`` of words whose running score rises above zero.
+        """All maximal scoring segments ``(first, end, score)`` of a text, in order.
 
-        Only words with a score can raise it, so the pass steps from one to the next.
+        ``low`` and ``high`` are the running scores before and after a segment. A new one joins the
+        nearest segment that starts lower, with all between, if that one also ends lower. The
+        nearest is stored with each segment, so later searches skip what an earlier one passed over
+        and the time stays linear.
         """
-        found, first, best_end, score, best, last = [], 0, 0, 0.0, 0.0, -1
+        found: list[tuple[int, int, float, float, int]] = []  # first, end, low, high, nearest that starts lower
+        score, last = 0.0, -1
         for i, s in [(i, s) for i, s in enumerate(map(self.words.__getitem__, words)) if s is not None]:
             score -= DRIFT * (i - last - 1)
-            if score <= 0:
-                if best > 0:
-                    found.append((first, best_end, best))
-                first, score, best = i, 0.0, 0.0
+            first, low, last = i, score, i
             score += s
-            last = i
-            if score > best:
-                best, best_end = score, i + 1
-        if best > 0:
-            found.append((first, best_end, best))
-        return found
-
-    def evidence(self, words: list[bytes]) -> tuple[float, float, int]:
-        """Surprise of the best passage, of all notable ones together, and their number."""
+            if s <= 0:
+                continue
+            k = len(found) - 1
+            while True:
+                while k >= 0 and found[k][2] >= low:
+                    k = found[k][4]
+                if k < 0 or found[k][3] >= score:
+                    break
+                first, _, low, _, nearest = found[k]
+                del found[k:]
+                k = nearest
+            found.append((first, i + 1, low, score, k))
+        return [(first, end, high - low) for first, end, low, high, _ in found]
+
+    def evidence(self, words: list[bytes]) -> tuple[float, float, list[tuple[int, int, float]]]:
+        """Surprise of the best passage, of all notable ones together, and the notable ones."""
         length = math.log(max(len(words), 1))
-        surprises = [self.decay * s - length for _, _, s in self.passages(words)]
-        notable = [s for s in surprises if s > -math.log(NOTABLE) or math.expm1(-math.exp(-s)) > -NOTABLE]
-        return max(surprises, default=-length), math.log1p(sum(notable)), len(notable)
+        passages = self.passages(words)
+        surprises = [self.decay * s - length for _, _, s in passages]
+        notable = [k for k, s in enumerate(surprises) if s > -math.log(NOTABLE) or math.expm1(-math.exp(-s)) > -NOTABLE]
+        return max(surprises, default=-length), math.log1p(sum([surprises[k] for k in notable])), [passages[k] for k in notable]
 
     def probability(self, best: float, total: float) -> float:
         a, b, c = self.curve
@@ -191,14 +200,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000
 def toxicity_of(text: Column, model: ToxicityModel) -> Column:
     """Struct ``(score, passages)``: the probability that a text is toxic, and its toxic passages.
 
-    A passage is ``(first word, end word, score)``. Null and empty texts have no passages and the
+    A passage is ``(first_word, end_word, score)``: the places of its first word and of the word after
+    its last one, counted from 0, and its summed log-odds. Null and empty texts have no passages and the
     lowest score.
     """
 
-    @F.arrow_udf("struct<score:double,passages:int>")
+    @F.arrow_udf("struct<score:double,passages:array<struct<first_word:int,end_word:int,score:double>>>")
     def score(texts: pa.Array) -> pa.Array:
         found = [model.evidence(text_words(t)) for t in texts.to_pylist()]
-        return pa.StructArray.from_arrays([pa.array([model.probability(b, t) for b, t, _ in found], pa.float64()), pa.array([n for _, _, n in found], pa.int32())], ["score", "passages"])
+        spans = [p for _, _, passages in found for p in passages]
+        columns = [pa.array([p[k] for p in spans], kind) for k, kind in enumerate((pa.int32(), pa.int32(), pa.float64()))]
+        ends = np.cumsum([0, *[len(passages) for _, _, passages in found]])
+        passages = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, ["first_word", "end_word", "score"]))
+        return pa.StructArray.from_arrays([pa.array([model.probability(b, t) for b, t, _ in found], pa.float64()), passages], ["score", "passages"])
 
     return score(text)
 

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from meteoflow.llm import host_rules, main_text, mixing, neighbours, piece_codec, prefix_counts, quotations, shingle_join, token_store, toxicity
 from meteoflow.llm.components import least_reachable
@@ -166,6 +167,31 @@ def test_toxic_words_are_learnt(spark):
     assert toxicity.drop_toxic(docs, labels.limit(0)).count() == 302
 
 
+def test_all_toxic_passages_are_found(spark):
+    # Made-up words: "zorb" and "blix" stand for insults.
+    model = toxicity.ToxicityModel({b"zorb": 12.0, b"blix": 4.0})
+    text = " ".join(["zorb", *["word"] * 300, "blix", *["word"] * 700, "zorb"])
+    assert [(a, b, round(s, 6)) for a, b, s in model.passages(toxicity.text_words(text))] == [(0, 1, 12), (301, 302, 4), (1002, 1003, 12)]
+    row = spark.createDataFrame([(text,), (None,)], "text string").select(toxicity.toxicity_of(F.col("text"), model)["passages"]).collect()
+    assert [(p.first_word, p.end_word) for p in row[0][0]] == [(0, 1), (1002, 1003)] and row[1][0] == []
+
+
+def test_passages_are_maximal_segments():
+    def split(scores: list[float], start: int, end: int) -> list[tuple[int, int]]:
+        """The best segment, then those left and right of it."""
+        sums = [(round(-sum(scores[a:b]), 6), b - a, a, b) for a in range(start, end) for b in range(a + 1, end + 1)]
+        if not sums or min(sums)[0] >= 0:
+            return []
+        _, _, a, b = min(sums)
+        return [*split(scores, start, a), (a, b), *split(scores, b, end)]
+
+    rng = random.Random(5)
+    model = toxicity.ToxicityModel({b"w%d" % k: rng.uniform(0.01, 0.2) for k in range(9)})
+    for _ in range(100):
+        words = [b"w%d" % rng.randint(0, 8) if rng.random() < 0.2 else b"x" for _ in range(40)]
+        assert [p[:2] for p in model.passages(words)] == split([model.scores.get(w, -toxicity.DRIFT) for w in words], 0, 40)
+
+
 def test_neighbours_against_all_pairs(spark):
     data = np.random.default_rng(1).standard_normal((1500, 16))
     rows = [(i, v.tolist()) for i, v in enumerate(data)] + [(5000, None), (5020, [0.0] * 16), (5040, [float("nan")] * 16), (3, data[3].tolist())]
