@@ -2,12 +2,15 @@
 
 Every text is measured once, with built-in functions only. Rule failures are then counted per
 host, and each host's failure rate is drawn towards the rate of all hosts by a beta prior fitted
-to them, so that a host with few documents is not judged by chance. Documents take the verdict
+to them, so that a host with few documents is not judged by chance. The same prior tells which
+hosts are clearly worse than the rest. Documents take the verdict
 of their host together with their own measures.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,13 +63,22 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def bad_host_rate(mean: float, weight: float, most: float) -> float:
+    """The failure rate above which a host is clearly worse than the rest, ``most`` at the highest.
+
+    It is two standard deviations above the mean of the hosts' rates under their beta prior, and at
+    least twice that mean, so that small differences between much the same hosts do not count.
+    """
+    return min(most, max(2 * mean, mean + 2 * math.sqrt(mean * (1 - mean) / (weight + 1))))
+
+
 def judge_documents(docs: DataFrame, carry: list[str] | None = None, host: str = "source", bad_rate: float = 0.8, trusted_rate: float = 0.001) -> DataFrame:
     """Rows ``(doc, measures, base_failed, host_rate, kept)``.
 
     ``doc`` is a struct of the given row, or of the columns named in ``carry``.
 
     A document is rejected if it is short or repeats itself (``base_failed``), if its host's
-    failure rate is above ``bad_rate``, or if it is full of symbols or repeated lines itself and
+    failure rate is clearly above that of other hosts or above ``bad_rate``, or if it is full of symbols or repeated lines itself and
     its host's rate is above ``trusted_rate``: a stray hit on a clean host is let pass.
 
     ``docs`` needs ``text`` and the host column; null and empty hosts count as one host. Other
@@ -87,7 +99,7 @@ def judge_documents(docs: DataFrame, carry: list[str] | None = None, host: str =
         "base_failed": (m["n_words"] < 50) | (100 * m["n_repeat_words"] > 50 * m["n_words"]),
         "marked": (100 * m["n_symbols"] > 10 * m["n_words"]) | (100 * m["n_dup_lines"] > 30 * m["n_lines"]),
     })
-    hosts = judged.groupBy("host").agg(F.count("*").alias("n"), F.count_if("marked").alias("failed"))
+    hosts = judged.groupBy("host").agg(F.count("*").alias("n"), F.count_if(F.col("base_failed") | F.col("marked")).alias("failed"))
     # Method of moments: the spread of the hosts' rates beyond chance sets the prior's weight.
     rate = F.col("failed") / F.col("n")
     spread = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("var"), F.avg(1 / F.col("n")).alias("chance"))
@@ -95,7 +107,7 @@ def judge_documents(docs: DataFrame, carry: list[str] | None = None, host: str =
     between = F.greatest(F.col("var") - noise * F.col("chance"), noise * 1e-4)
     prior = spread.select(F.coalesce(mean, F.lit(0.0)), F.coalesce(F.when(noise > 0, F.greatest(noise / between - 1, F.lit(1.0))), F.lit(1.0))).first()
     rates = hosts.select("host", ((F.col("failed") + prior[0] * prior[1]) / (F.col("n") + prior[1])).alias("host_rate"))
-    rejected = F.col("base_failed") | (F.col("host_rate") > bad_rate) | (F.col("marked") & (F.col("host_rate") > trusted_rate))
+    rejected = F.col("base_failed") | (F.col("host_rate") > bad_host_rate(*prior, bad_rate)) | (F.col("marked") & (F.col("host_rate") > trusted_rate))
     return judged.join(rates, "host").select("doc", "measures", "base_failed", "host_rate", (~rejected).alias("kept"))
 
 

@@ -143,6 +143,14 @@ def test_quality_measures_match_brute_force(docs):
     assert host_rules.keep_good_documents(docs).columns == docs.columns
 
 
+def test_hosts_clearly_worse_than_others_are_rejected(spark):
+    good = " ".join(f"w{k}" for k in range(60))
+    rows = [(host, "too short" if k < (18 if host == 0 else 2 + host % 2) else good) for host in range(20) for k in range(20)]
+    judged = host_rules.judge_documents(spark.createDataFrame(rows, "source int, text string")).collect()
+    assert {r.doc.source for r in judged if r.kept} == set(range(1, 20))
+    assert all(r.kept != r.base_failed for r in judged if r.doc.source)
+
+
 def test_mix_stays_within_its_bounds(docs):
     rows = mixing.mix_sources(docs).collect()
     assert len(rows) == docs.count()
