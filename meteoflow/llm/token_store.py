@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteoflow.llm.chunks import PieceMemo, cut_at_spaces, runs_of_texts
+from meteoflow.llm.chunks import PieceMemo, cut_at_spaces, id_encoder, runs_of_texts
 from meteoflow.session import read_table, work_dir
 
 CHUNK_BITS = 8
@@ -72,26 +72,12 @@ def token_at(levels: list[dict[str, bytes]], position: int) -> int:
     return token
 
 
-def _id_memo(tokenizer_json: str) -> PieceMemo:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share out the cores
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-
-    def encode(pieces: list[str]) -> Iterator[bytes]:
-        for i in range(0, len(pieces), 4096):
-            for e in tokenizer.encode_batch_fast(pieces[i : i + 4096], add_special_tokens=False):
-                yield np.array(e.ids, "<u4").tobytes()
-
-    return PieceMemo(encode)
-
-
 def _blocks(batches: Iterator[pa.RecordBatch], tokenizer_json: str, special: list[str], end_id: int, block_tokens: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Blocks of one task's documents, which arrive in order."""
     from pyspark import TaskContext
 
     shard, first = TaskContext.get().partitionId(), 0
-    memo, end = _id_memo(tokenizer_json), np.array([end_id], "<u4").tobytes()
+    memo, end = PieceMemo(id_encoder(tokenizer_json)), np.array([end_id], "<u4").tobytes()
     doc_ids, parts, sizes, held = [], [], [], 0
 
     def block() -> pa.RecordBatch:
