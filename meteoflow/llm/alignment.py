@@ -54,20 +54,17 @@ class TokenAligner:
             pa.array([bytes(byte_of[c] for c in t) if all(c in byte_of for c in t) else t.encode() for t in tokens], pa.large_binary()),
             pa.array([bytes([int(p[3:5], 16)]) if b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)], pa.large_binary()),
         ]
+        self.lengths = [pc.cast(pc.binary_length(b), pa.int64()) for b in self.bytes]
         self.names = pa.array(map(str, range(max(len(tokens), len(pieces)))), pa.large_string())
         encode, blank = id_encoder(tokenizer_json, plain_specials=True), b.piece_to_id("▁")
 
-        def both(new: list[str]) -> Iterator[tuple[bytes, bytes]]:
+        def both(new: list[str]) -> Iterator[bytes]:
+            """The number of a piece's ids on side A, these ids, and those on side B, as 32-bit numbers."""
             # Every piece starts with a space, which the second library adds by itself, but not to nothing.
-            return zip(encode(new), [array("I", ids or [blank]).tobytes() for ids in b.encode([p[1:] for p in new], num_threads=1)], strict=True)
+            for ids, others in zip(encode(new), b.encode([p[1:] for p in new], num_threads=1), strict=True):
+                yield array("I", [len(ids) // 4]).tobytes() + ids + array("I", others or [blank]).tobytes()
 
-        self.memo = PieceMemo(both, max_chars=4_000_000)
-
-    def _tokens(self, side: int, packed: list[bytes], texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """Ids of all pieces, where each piece's ids end, and which pieces they spell exactly."""
-        ids, ends = pa.array(np.frombuffer(b"".join(packed), np.uint32)), np.cumsum([len(p) // 4 for p in packed])
-        spelt = pc.equal(_joined(ends, self.bytes[side].take(ids), b""), texts)
-        return ids, ends, spelt.to_numpy(zero_copy_only=False)
+        self.memo = PieceMemo(both, max_chars=3_000_000)
 
     def align(self, pieces: list[str]) -> tuple[pa.Table, pa.Table]:
         """One row ``(exact, n_a, n_b, n_groups, text)`` for each piece, and its links ``(piece, pair, uses)``.
@@ -76,13 +73,21 @@ class TokenAligner:
         """
         self.memo.learn([pieces])
         packed, texts = [self.memo[p] for p in pieces], pa.array([p.encode() for p in pieces], pa.large_binary())
-        exact = self._tokens(0, [p[0] for p in packed], texts)[2] & self._tokens(1, [p[1] for p in packed], texts)[2]
-        sides, sizes = [], []
+        numbers, lengths = np.frombuffer(b"".join(packed), np.uint32), np.array([len(p) // 4 for p in packed], np.int64)
+        starts = np.cumsum(lengths) - lengths
+        n_a = numbers[starts].astype(np.int64)
+        within = np.arange(len(numbers)) - np.repeat(starts, lengths)
+        on_a = within <= np.repeat(n_a, lengths)
+        ids, sizes = [numbers[on_a & (within > 0)], numbers[~on_a]], [n_a, lengths - 1 - n_a]
+        exact = np.ones(len(pieces), bool)
+        for side in (0, 1):
+            exact &= pc.equal(_joined(np.cumsum(sizes[side]), self.bytes[side].take(pa.array(ids[side])), b""), texts).to_numpy(zero_copy_only=False)
+        sides = []
         for side in (0, 1):
-            ids, ends, _ = self._tokens(side, [p[side] if e else b"" for p, e in zip(packed, exact, strict=True)], texts)
-            sizes.append(np.diff(ends, prepend=0))
-            stops = pc.cumulative_sum(pc.cast(pc.binary_length(self.bytes[side].take(ids)), pa.int64()))
-            sides.append(pa.table({"stop": stops, f"at{side}": pa.array(np.arange(len(ids))), f"id{side}": pc.cast(ids, pa.int64())}))
+            if not exact.all():
+                ids[side], sizes[side] = ids[side][np.repeat(exact, sizes[side])], sizes[side] * exact
+            stops = pc.cumulative_sum(self.lengths[side].take(pa.array(ids[side])))
+            sides.append(pa.table({"stop": stops, f"at{side}": np.arange(len(ids[side])), f"id{side}": ids[side].astype(np.int64)}))
         cuts = sides[0].select(["stop", "at0"]).join(sides[1].select(["stop", "at1"]), "stop", join_type="inner", use_threads=False).sort_by("stop")
         borders = [cuts[f"at{side}"].to_numpy() + 1 for side in (0, 1)]
         names = [_joined(borders[side], self.names.take(sides[side][f"id{side}"].combine_chunks()), ",") for side in (0, 1)]
@@ -128,7 +133,7 @@ def _aligned(batches: Iterator[pa.RecordBatch], tokenizer_json: str, model: byte
     aligner = TokenAligner(tokenizer_json, model)
     for batch in batches:
         texts = batch.column(2).to_pylist()
-        for a, b in runs_of_texts(texts, 4_000_000):
+        for a, b in runs_of_texts(texts):
             yield pa.RecordBatch.from_pydict({"row": batch.column(0)[a:b], "doc_id": batch.column(1)[a:b]} | aligner.align_texts(texts[a:b]))
 
 
@@ -163,7 +168,7 @@ def align_documents(docs: DataFrame, path: str, tokenizer_file: str, model_file:
     with open(tokenizer_file, encoding="utf-8") as f, open(model_file, "rb") as g:
         shared = spark.sparkContext.broadcast((f.read(), g.read()))  # fixed vocabulary files
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    rows.mapInArrow(lambda batches: _aligned(batches, *shared.value), ALIGNED).write.parquet(f"{path}/documents")
+    rows.mapInArrow(lambda batches: _aligned(batches, *shared.value), ALIGNED).write.parquet(f"{path}/documents", compression="zstd")
     aligned = spark.read.schema(ALIGNED).parquet(f"{path}/documents")
     counts = aligned.select("links").mapInArrow(_pair_counts, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("documents"))
     # An id has at most as many partners as the other vocabulary has entries.
@@ -182,8 +187,6 @@ def document_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     sums = links.groupBy("row").agg(
         F.sum("uses").alias("n_links"), F.sum(F.when(F.col("best"), F.col("uses")).otherwise(0)).alias("n_best"), F.sum(F.col("uses") * F.col("documents")).alias("count_sum")
     )
-    text = F.col("alignment")
-    return aligned.drop("links").join(sums, "row", "left").select(
-        "doc_id", "n_a", "n_b", "n_groups", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_links", "n_best", "count_sum")],
-        F.when(text == "", "").otherwise(F.sha2(text, 256)).alias("groups_sha256"),
-    )
+    digest = F.when(F.col("alignment") == "", "").otherwise(F.sha2("alignment", 256)).alias("groups_sha256")
+    documents = aligned.select("row", "doc_id", "n_a", "n_b", "n_groups", digest)
+    return documents.join(sums, "row", "left").select("doc_id", "n_a", "n_b", "n_groups", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_links", "n_best", "count_sum")], "groups_sha256")
