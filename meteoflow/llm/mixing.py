@@ -96,6 +96,7 @@ def _drawn_blocks(targets: DataFrame, block_words: int, shard_blocks: int, seed:
     before = Window.partitionBy("key").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     slots = (
         counts.withColumn("first", F.coalesce(F.sum("slots").over(before), F.lit(0)))
+        .repartition("key", "shard")  # so that many tasks make the slots, also those of a large source
         .withColumn("slot", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("slots") - 1)))
         .where(F.col("slot") < MOST_REPEATS * F.col("blocks"))
     )

@@ -159,7 +159,7 @@ def _round_trips(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa
         for ids in vocabulary.encode_words([w.replace(" ", _SPACE) for w in words]):
             yield array("i", ids).tobytes(), vocabulary.surface(ids)
 
-    memo = PieceMemo(values, max_chars=5_000_000)
+    memo = PieceMemo(values, max_chars=2_500_000)
     for batch in batches:
         doc_ids, texts = batch.column(0), batch.column(1).to_pylist()
         for a, b in runs_of_texts(texts):

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteoflow.llm.chunks import runs_of_texts
 from meteoflow.llm.components import least_reachable
 from meteoflow.session import broadcast_if_small, read_table, work_dir
 
@@ -37,11 +38,19 @@ def family_keys(similarity: float, most_missed: float = 1e-7) -> int:
 
 
 class _WordHashes(dict):
+    """Hash of each word met; forgotten beyond about ``most`` bytes of memory."""
+
+    def __init__(self, most: int = 30_000_000):
+        super().__init__()
+        self.most = self.left = most
+
     def __missing__(self, word: bytes) -> int:
         import xxhash
 
-        if len(self) > 1_000_000:
+        if self.left < 0:
             self.clear()
+            self.left = self.most
+        self.left -= len(word) + 150
         self[word] = found = xxhash.xxh3_64_intdigest(word)
         return found
 
@@ -80,23 +89,25 @@ def _described(batches: Iterator[pa.RecordBatch], width: int, keys: int) -> Iter
     offsets = rng.integers(0, 1 << 32, ROWS * keys, np.uint32)[:, None]
     hashes = _WordHashes()
     for batch in batches:
-        columns: list[list] = [[], [], [], []]
-        for text in batch.column(1).to_pylist():
-            found = shingle_hashes(text, width, hashes)
-            packed = _pack(found)
-            small = (found & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-            least = np.full(ROWS * keys, 0xFFFFFFFF, np.uint32)
-            for a in range(0, len(small), 1024):
-                least = np.minimum(least, (small[a : a + 1024] * factors + offsets).min(axis=1))
-            bands = least.reshape(keys, ROWS)
-            columns[0].append(len(found))
-            columns[1].append(xxhash.xxh3_128_digest(packed) if packed else None)
-            columns[2].append([xxhash.xxh3_64_intdigest(b.tobytes(), k) - (1 << 63) for k, b in enumerate(bands)] if packed else [])
-            columns[3].append(packed)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.binary()), pa.array(columns[2], pa.list_(pa.int64())), pa.array(columns[3], pa.binary())],
-            names=["doc_id", "n_shingles", "digest", "keys", "shingles"],
-        )
+        texts = batch.column(1).fill_null("").to_pylist()
+        for start, end in runs_of_texts(texts):
+            columns: list[list] = [[], [], [], []]
+            for text in texts[start:end]:
+                found = shingle_hashes(text, width, hashes)
+                packed = _pack(found)
+                small = (found & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+                least = np.full(ROWS * keys, 0xFFFFFFFF, np.uint32)
+                for a in range(0, len(small), 1024):
+                    least = np.minimum(least, (small[a : a + 1024] * factors + offsets).min(axis=1))
+                bands = least.reshape(keys, ROWS)
+                columns[0].append(len(found))
+                columns[1].append(xxhash.xxh3_128_digest(packed) if packed else None)
+                columns[2].append([xxhash.xxh3_64_intdigest(b.tobytes(), k) - (1 << 63) for k, b in enumerate(bands)] if packed else [])
+                columns[3].append(packed)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0)[start:end], pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.binary()), pa.array(columns[2], pa.list_(pa.int64())), pa.array(columns[3], pa.binary())],
+                names=["doc_id", "n_shingles", "digest", "keys", "shingles"],
+            )
 
 
 class SignatureTree:

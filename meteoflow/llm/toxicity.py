@@ -26,6 +26,7 @@ from meteoflow.session import read_table
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 or b == 33 else 32 for b in range(256))
 STEMS = range(4, 8)  # bytes of the beginnings looked at
 _USES = ["trait", "clean", "toxic", "clean_docs", "toxic_docs"]
+_TRAITS_HELD = 200_000  # traits that a task counts before it passes its counts on
 DRIFT = 0.02  # cost of a word without a leaning
 NOTABLE = 0.01  # largest chance, in clean text, of a passage that counts as toxic
 
@@ -42,15 +43,17 @@ def word_traits(word: bytes) -> list[bytes]:
 
 
 class _WordScores(dict):
-    """Score of each word met, or None; forgotten beyond a number of words."""
+    """Score of each word met, or None; forgotten beyond about ``most`` bytes of memory."""
 
-    def __init__(self, scores: dict[bytes, float], most: int = 500_000):
+    def __init__(self, scores: dict[bytes, float], most: int = 40_000_000):
         super().__init__()
-        self.scores, self.most = scores, most
+        self.scores, self.most, self.left = scores, most, most
 
     def __missing__(self, word: bytes) -> float | None:
-        if len(self) > self.most:
+        if self.left < 0:
             self.clear()
+            self.left = self.most
+        self.left -= len(word) + 150
         self[word] = score = max((self.scores[t] for t in word_traits(word) if t in self.scores), default=None)
         return score
 
@@ -108,9 +111,14 @@ class ToxicityModel:
 
 
 def _trait_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Uses of a trait in each class, and documents of each class that have it, over a batch."""
+    """Uses of a trait in each class, and documents of each class that have it, over some documents."""
+
+    def counted() -> pa.RecordBatch:
+        uses.pop(b"", None)
+        return pa.RecordBatch.from_arrays([pa.array(uses, pa.binary()), *[pa.array([u[k] for u in uses.values()], pa.int64()) for k in range(4)]], names=_USES)
+
+    uses: dict[bytes, list[int]] = {}
     for batch in batches:
-        uses: dict[bytes, list[int]] = {}
         for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             own: dict[bytes, int] = {}
             for word, n in Counter(text_words(text)).items():
@@ -120,8 +128,10 @@ def _trait_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 found = uses.setdefault(trait, [0, 0, 0, 0])
                 found[toxic] += n
                 found[2 + toxic] += 1
-        uses.pop(b"", None)
-        yield pa.RecordBatch.from_arrays([pa.array(uses, pa.binary()), *[pa.array([u[k] for u in uses.values()], pa.int64()) for k in range(4)]], names=_USES)
+            if len(uses) > _TRAITS_HELD:
+                yield counted()
+                uses.clear()
+    yield counted()
 
 
 def trait_scores(counts: DataFrame, totals: dict[int, tuple[int, int]], prior: float = 1000.0, min_z: float = 3.5, max_traits: int = 20_000) -> list:
@@ -182,8 +192,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [text_words(t) for t in batch.column(0).to_pylist()]
-            found = [model.evidence(w) for w in words]
+            found = [model.evidence(text_words(t)) for t in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found]), pa.array([f[1] for f in found]), batch.column(1)], names=["best", "total", "toxic"])
 
     schema = "best double, total double, toxic int"
