@@ -16,26 +16,38 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-# Stands after the text; the parser stops after a complete value, so only text that leaves the
-# surrounding array open lets it get this far.
-_END = "end of text"
-
-
 def json_one_value_list(text: Column | str) -> Column:
-    """Text followed by an end mark and parsed as one array: ``array<variant>``.
+    """Text between two equal marks and parsed as one array: ``array<variant>``.
 
-    A text with exactly one value gives two elements, the value and the end mark.
+    A text with exactly one value gives three elements, the value between its marks. The mark is a
+    hash of the text, which the text cannot hold itself, so nothing in it can pass for the second one.
     Callers that need the value more than once should project this first and apply
     :func:`single_value` to the projected column, so each text is parsed once.
     """
-    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(f',"{_END}"]'))), "$", "array<variant>")
+    mark = F.xxhash64(_c(text)).cast("string")
+    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), mark, F.lit(","), _c(text), F.lit(","), mark, F.lit("]"))), "$", "array<variant>")
 
 
 def single_value(items: Column | str) -> Column:
     """The only value in a :func:`json_one_value_list` result, else NULL."""
     items = _c(items)
-    ended = F.try_variant_get(F.get(items, 1), "$", "string") == F.lit(_END)
-    return F.when((F.size(items) == 2) & ended, F.get(items, 0))
+    first, last = (F.try_variant_get(F.get(items, k), "$", "bigint") for k in (0, 2))
+    return F.when((F.size(items) == 3) & (first == last), F.get(items, 1))
+
+
+def large_array_elements(text: Column | str) -> Column:
+    """Elements of a JSON array too long for one VARIANT, each parsed alone: ``array<variant>``.
+
+    The array is first split into the texts of its elements. As with :func:`json_array`, text that
+    is not exactly one array, or has an object that repeats a key, gives NULL. An element that is a
+    JSON text, not an object, comes back as NULL, and numbers keep the precision of a double.
+    """
+    mark = F.concat(F.lit('["'), F.xxhash64(_c(text)).cast("string"), F.lit('"]'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    split = F.from_json(F.concat(F.lit("["), mark, F.lit(","), _c(text), F.lit(","), mark, F.lit("]")), "array<array<string>>", strict)
+    parsed = F.transform(F.get(split, 1), lambda e: F.struct(F.try_parse_json(F.coalesce(e, F.lit("null"))).alias("value"), F.coalesce(e.startswith("{"), F.lit(False)).alias("object")))
+    sound = (F.size(split) == 3) & (F.get(split, 0) == F.get(split, 2)) & ~F.exists(parsed, lambda e: e["value"].isNull() & e["object"])
+    return F.when(sound, F.transform(parsed, lambda e: e["value"]))
 
 
 def parse_json_strict(text: Column | str) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meteoflow.session import read_table, work_dir
+from meteoflow.sources.sinks import read_loads
 from meteoflow.streaming import clean as streams
 
 
@@ -48,7 +49,7 @@ def water_quality_stream_load(spark: SparkSession, data_dir: str, out: str | Non
         f"{out}/HUBEAU_CLEAN", f"{out}/_checkpoint",
     )
     _run(q)
-    return streams.read_epoch_table(spark, f"{out}/HUBEAU_CLEAN")
+    return read_loads(spark, f"{out}/HUBEAU_CLEAN")
 
 
 def poll_metrics_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow.operators import resources, water
-from meteoflow.plans.common import append_and_read
 from meteoflow.session import broadcast_if_small, read_table, work_dir
 from meteoflow.sources.listing import extract_resource_cards
-from meteoflow.sources.sinks import append_table, materialize_table
+from meteoflow.sources.sinks import append_table, read_loads, write_load
+from meteoflow.sources.zipped_csv import read_archives
 
 WATER_TABLE = "HUBEAU_CLEAN"
 
@@ -27,12 +28,29 @@ def water_quality_clean_frame(spark: SparkSession, data_dir: str, mode: str = "c
     return water.water_quality_clean(read_table(spark, data_dir, "water_samples"), locations, aliases, mode=mode)
 
 
+def _add_load(spark: SparkSession, rows: DataFrame, target: str | None, load_id: str | None = None) -> tuple[int, DataFrame]:
+    """Add rows to the water table under ``target`` as one load; returns their number and the stored rows."""
+    table, load_id = f"{target or work_dir(spark, 'WATER')}/{WATER_TABLE}", load_id or uuid.uuid4().hex
+    return write_load(rows, table, load_id), spark.read.schema(rows.schema).parquet(f"{table}/_load={load_id}")
+
+
+def water_table(spark: SparkSession, target: str) -> DataFrame:
+    """The water table under ``target``: the rows of all loads, whichever job made them."""
+    return read_loads(spark, f"{target}/{WATER_TABLE}")
+
+
 def water_quality_clean(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Clean the sample rows of monitored places, append them to the water table at ``target``
+    """Clean the sample rows of monitored places, append them to the water table under ``target``
     (a fresh shared folder by default) and return the appended rows."""
-    target = target or work_dir(spark, WATER_TABLE)
-    _, stored = append_and_read(spark, water_quality_clean_frame(spark, data_dir), target)
-    return stored
+    return _add_load(spark, water_quality_clean_frame(spark, data_dir), target)[1]
+
+
+def water_archive_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load downloaded archives: read the sample members of every complete archive in
+    ``water_archives``, clean and match their rows, append them to the water table under ``target``
+    (a fresh shared folder by default) and return the appended rows."""
+    rows = read_archives(read_table(spark, data_dir, "water_archives"), [water.COMMUNE, *[old for _, old in water.WATER_COLUMNS if old]])
+    return _add_load(spark, water.water_quality_clean(rows, *_lookups(spark, data_dir), select_members=False), target)[1]
 
 
 def water_quality_clean_exact_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +115,8 @@ def water_refresh(spark: SparkSession, data_dir: str, target: str | None = None,
     locations, aliases = _lookups(spark, data_dir)
     rows = water.water_quality_clean(samples, locations, aliases)
     load_id = since.strftime("%Y%m%dT%H%M%S%f") if since else "initial"
-    load_dir = f"{target}/{WATER_TABLE}/_load={load_id}"
-    n = materialize_table(rows, load_dir)
+    n, stored = _add_load(spark, rows, target, load_id)
     now = (clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))()
     log = spark.createDataFrame([(WATER_TABLE, now, n)], "table_name string, loaded_at timestamp_ntz, n_rows bigint")
     append_table(log, f"{target}/load_log")
-    return spark.read.parquet(load_dir)
+    return stored

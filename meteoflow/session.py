@@ -26,6 +26,7 @@ TABLE_SCHEMAS = {
     ),
     "resource_pages": "page_id bigint, url string, html string",
     "load_log": "table_name string, loaded_at timestamp_ntz, n_rows bigint",
+    "water_archives": "file_name string, content binary",
     "locations": "ord int, name string, lat double, lon double",
     "location_aliases": "alias string, name string",
 }

@@ -5,9 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteoflow.functions.json import json_one_value_list, single_value, struct_type
+from meteoflow.functions.json import json_one_value_list, large_array_elements, single_value, struct_type
 from meteoflow.session import spread_small_input
 
+# Longer texts (in bytes) are split into elements first: a VARIANT holds 128 MB at most, and short
+# values take several times their text's size in it.
+LARGE_TEXT = 16 * 1024**2
+
+
+def _parsed(raw: DataFrame, text_col: str) -> DataFrame:
+    """Raw rows with ``_values`` (see :func:`json_one_value_list`), or ``_elements`` for large texts."""
+    rows, text = spread_small_input(raw.select("batch_id", "ingested_at", text_col)), F.col(text_col)
+    large = F.octet_length(text) > LARGE_TEXT
+    return rows.select(
+        "batch_id", "ingested_at",
+        F.when(~large, json_one_value_list(text)).alias("_values"), F.when(large, large_array_elements(text)).alias("_elements"),
+    )
+
+
+def _exploded(parsed: DataFrame, type_: str, name: str) -> DataFrame:
+    """One row per element, read as ``type_``."""
+    small = F.try_variant_get(single_value("_values"), "$", f"array<{type_}>")
+    large = F.transform("_elements", lambda e: F.try_variant_get(e, "$", type_))
+    return parsed.select("batch_id", "ingested_at", F.posexplode(F.coalesce(small, large)).alias("pos", name))
+
 
 def flatten_batches(raw: DataFrame, text_col: str = "raw_json") -> DataFrame:
     """One row per array element: ``batch_id, ingested_at, pos, element`` (a VARIANT).
@@ -16,10 +37,7 @@ def flatten_batches(raw: DataFrame, text_col: str = "raw_json") -> DataFrame:
     counts from 0 in array order. Each raw row is parsed once; all field reads downstream work
     on the parsed VARIANT.
     """
-    rows = spread_small_input(raw.select("batch_id", "ingested_at", text_col))
-    parsed = rows.select("batch_id", "ingested_at", json_one_value_list(F.col(text_col)).alias("_values"))
-    elements = F.try_variant_get(single_value("_values"), "$", "array<variant>")
-    return parsed.select("batch_id", "ingested_at", F.posexplode(elements).alias("pos", "element"))
+    return _exploded(_parsed(raw, text_col), "variant", "element")
 
 
 def flatten_typed(raw: DataFrame, fields: dict, text_col: str = "raw_json") -> DataFrame:
@@ -32,7 +50,4 @@ def flatten_typed(raw: DataFrame, fields: dict, text_col: str = "raw_json") -> D
     gives a NULL record (all fields NULL). NULL, invalid or non-array text and ``[]`` give no
     rows.
     """
-    rows = spread_small_input(raw.select("batch_id", "ingested_at", text_col))
-    parsed = rows.select("batch_id", "ingested_at", json_one_value_list(F.col(text_col)).alias("_values"))
-    records = F.try_variant_get(single_value("_values"), "$", f"array<{struct_type(fields)}>")
-    return parsed.select("batch_id", "ingested_at", F.posexplode(records).alias("pos", "record"))
+    return _exploded(_parsed(raw, text_col), struct_type(fields), "record")

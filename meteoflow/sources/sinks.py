@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -30,6 +30,20 @@ def append_table(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
+def write_load(df: DataFrame, table_dir: str, load_id: str) -> int:
+    """Write ``df`` as one load of the table at ``table_dir``; returns the rows written.
+
+    Every load has a folder of its own, which a repeated load with the same id replaces. Batch jobs,
+    scheduled jobs and streams can thus add to one table, and none doubles rows after a failure.
+    """
+    return materialize_table(df, f"{table_dir}/_load={load_id}")
+
+
+def read_loads(spark: SparkSession, table_dir: str) -> DataFrame:
+    """All rows of a table made of loads (:func:`write_load`)."""
+    return spark.read.parquet(table_dir).drop("_load")
+
+
 # Times with microseconds, as tables store them.
 _CSV_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 

@@ -6,13 +6,14 @@ double rows:
 
 - keyed clean tables append only keys the target does not hold yet (the target is the
   state, so late batches still add keys nobody supplied and replays add nothing);
-- keyless tables write each epoch to its own ``_epoch=<id>`` folder, replaced on replay.
+- keyless tables write each epoch to a folder of its own, replaced on replay.
 
 Progress is saved in the checkpoint folder, so a stopped job resumes where it left off.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -25,6 +26,7 @@ from meteoflow.functions.time import seconds_between
 from meteoflow.operators import air_quality as aq
 from meteoflow.operators import incremental, water
 from meteoflow.operators import weather as wx
+from meteoflow.sources.sinks import write_load
 
 RAW_SCHEMA = "batch_id bigint, ingested_at timestamp_ntz, raw_json string"
 
@@ -122,22 +124,18 @@ def stream_water_load(
 ) -> StreamingQuery:
     """Append cleaned and matched water samples as archive rows arrive; nothing is deduplicated.
 
-    Each epoch is written to ``<target>/_epoch=<id>`` and replaced if the epoch is replayed,
-    so every input row is appended exactly once across stops and restarts.
+    Each epoch is one load of the table at ``target`` and replaced if the epoch is replayed, so
+    every input row is appended exactly once across stops and restarts. Other jobs may add loads to
+    the same table; loads of several streams are told apart by their checkpoints.
     """
+    stream = zlib.crc32(checkpoint.encode())
 
     def append(batch: DataFrame, epoch_id: int) -> None:
-        rows = water.water_quality_clean(batch, locations, aliases)
-        rows.write.mode("overwrite").parquet(f"{target}/_epoch={epoch_id}")
+        write_load(water.water_quality_clean(batch, locations, aliases), target, f"stream-{stream}-{epoch_id}")
 
     return _start(_read_stream(spark, source, schema, max_files_per_trigger), append, checkpoint, available_now, interval)
 
 
-def read_epoch_table(spark: SparkSession, target: str) -> DataFrame:
-    """The table written by an epoch-folder stream, without its ``_epoch`` column."""
-    return spark.read.parquet(target).drop("_epoch")
-
-
 RESPONSE_SCHEMA = (
     "source string, batch_id bigint, seq int, city string, http_status int, body string, "
     "error string, started_at timestamp_ntz, finished_at timestamp_ntz"

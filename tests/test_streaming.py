@@ -11,6 +11,7 @@ from meteoflow.operators import air_quality as aq
 from meteoflow.operators import collector, water
 from meteoflow.operators import weather as wx
 from meteoflow.session import read_table
+from meteoflow.sources.sinks import read_loads
 from meteoflow.streaming import clean as streams
 
 
@@ -62,7 +63,7 @@ def test_water_stream_appends_each_row_once(spark, odd):
     for i, part in enumerate(_split(samples, ["referenceprel", "archive", "member"], 4)):
         part.write.mode("overwrite").parquet(f"{base}/src/part{i}")
         _run(streams.stream_water_load(spark, f"{base}/src/*", samples.schema, locations, aliases, f"{base}/t", f"{base}/c", max_files_per_trigger=1))
-    got = streams.read_epoch_table(spark, f"{base}/t")
+    got = read_loads(spark, f"{base}/t")
     assert _rows(got) == _rows(water.water_quality_clean(samples, locations, aliases))
 
 
