@@ -94,3 +94,30 @@ def keep_known_cities(df: DataFrame, col: str, locations: DataFrame) -> DataFram
     """Keep rows whose ``col`` is the name of a monitored place (exact); NULL is dropped."""
     names = broadcast_if_small(locations.select(F.col("name").alias("_known")).distinct(), MAX_BROADCAST_ROWS)
     return df.join(names, F.col(col) == F.col("_known"), "left_semi")
+
+
+PLACES_AT_ONCE = 1000
+
+
+def nearest_place(df: DataFrame, lat: str, lon: str, locations: DataFrame, out: str = "place") -> DataFrame:
+    """Add ``out``: the name of the location nearest by great-circle distance, on ties the first listed.
+
+    Rows without a coordinate get NULL. Each distinct pair of coordinates is looked up once, against
+    lists of at most 1,000 locations at a time, so neither side needs to be small.
+    """
+    last = locations.agg(F.max("ord")).first()[0]
+    if last is None:
+        return df.withColumn(out, F.lit(None).cast("string"))
+    group = F.floor(F.col("ord") / PLACES_AT_ONCE)
+    lists = locations.groupBy(group.alias("_list")).agg(F.collect_list(F.struct("lat", "lon", "ord", "name")).alias("_places"))
+    points = df.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(F.col(lat).cast("double").alias("_lat"), F.col(lon).cast("double").alias("_lon")).distinct()
+
+    def apart(place: Column) -> Column:
+        """Grows with the distance: the squared half chord between two points of the unit sphere."""
+        a, b = F.radians("_lat"), F.radians(place["lat"])
+        return F.pow(F.sin((a - b) / 2), F.lit(2)) + F.cos(a) * F.cos(b) * F.pow(F.sin(F.radians(F.col("_lon") - place["lon"]) / 2), F.lit(2))
+
+    nearest = F.array_min(F.transform("_places", lambda p: F.struct(apart(p).alias("apart"), p["ord"].alias("ord"), p["name"].alias("name"))))
+    found = points.withColumn("_list", F.explode(F.sequence(F.lit(0), F.lit(last // PLACES_AT_ONCE)))).join(lists, "_list")
+    named = found.groupBy("_lat", "_lon").agg(F.min(nearest)["name"].alias(out))
+    return df.join(named, (F.col(lat) == F.col("_lat")) & (F.col(lon) == F.col("_lon")), "left").drop("_lat", "_lon")

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.functions.json import is_object, is_text, jdouble, jget, jlong, jstr
-from meteoflow.functions.time import parse_iso_date, parse_iso_instant
+from meteoflow.functions.time import epoch_to_utc, parse_iso_date, parse_iso_instant, utc_to_local
+from meteoflow.operators.dedup import LANDING_ORDER, keep_first
 from meteoflow.sources.raw import flatten_batches
 
 ELEMENT_KEY = ("batch_id", "pos")
@@ -163,6 +164,34 @@ def station_fanout(payloads: DataFrame) -> DataFrame:
     )
 
 
+def forecast_accuracy(elements: DataFrame, local_zone: str = "Europe/Paris") -> DataFrame:
+    """Forecasts against later measurements: ``n_forecasts, mean_error, mean_abs_error`` per pollutant
+    and number of days ahead.
+
+    Of several copies of an observation the earliest landed one counts, as in the clean air-quality
+    table. What a station measured on a day is the mean of its readings of that local day. Forecasts for
+    the day they were made on, or for an earlier one, are left out, as are those never measured.
+
+    Equal forecasts of a station are counted before the join, so hourly repeats cost one row.
+    """
+    e = F.col("element")
+    ok = F.coalesce((jstr(e, "$.status") == "ok") & is_object(jget(e, "$.data", "variant")), F.lit(False))
+    read = elements.select(
+        *LANDING_ORDER, _idx(), jlong(e, "$.data.time.v").alias("dt"), ok.alias("ok"),
+        F.when(ok, _pollutant_entries()).alias("readings"), F.when(ok, _forecast_entries()).alias("forecasts"),
+    )
+    seen = keep_first(read, ["idx", "dt"]).where("ok and idx is not null and dt is not null")
+    seen = seen.withColumn("day", F.to_date(utc_to_local(epoch_to_utc("dt"), local_zone)))
+    measured = seen.select("idx", "day", F.inline("readings")).groupBy("idx", "pollutant", F.col("day").alias("jour")).agg(F.avg("value").alias("measured"))
+    made = seen.select("idx", "day", F.inline("forecasts")).withColumn("lead_days", F.datediff("jour", "day")).where("lead_days >= 1 and avg_value is not null")
+    counted = made.groupBy("idx", "pollutant", "jour", "lead_days", "avg_value").agg(F.count("*").alias("n"))
+    error = F.col("avg_value") - F.col("measured")
+    compared = counted.join(measured.where("measured is not null"), ["idx", "pollutant", "jour"])
+    return compared.groupBy("pollutant", "lead_days").agg(
+        F.sum("n").alias("n_forecasts"), (F.sum(error * F.col("n")) / F.sum("n")).alias("mean_error"), (F.sum(F.abs(error) * F.col("n")) / F.sum("n")).alias("mean_abs_error")
+    )
+
+
 def air_quality_rejects(elements: DataFrame) -> DataFrame:
     """Elements that are error payloads or lack a ``data`` object, with status and message.
 

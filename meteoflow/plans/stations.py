@@ -38,6 +38,11 @@ def station_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.station_fanout(_payloads(spark, data_dir))
 
 
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily air-quality forecasts against what the stations later measured, per pollutant and days ahead."""
+    return st.forecast_accuracy(st.station_elements(read_table(spark, data_dir, "aqicn_raw")))
+
+
 def air_quality_rejects(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write error payloads and elements without a data object to a quarantine table and
     return it."""
