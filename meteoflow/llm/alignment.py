@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -129,8 +130,14 @@ class TokenAligner:
         return sums | {"alignment": text.cast(pa.string()), "links": pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), entries)}
 
 
+@lru_cache(1)
+def _aligner(tokenizer_json: str, model: bytes) -> TokenAligner:
+    """One aligner for all tasks of a Python process, with the pieces that it has met."""
+    return TokenAligner(tokenizer_json, model)
+
+
 def _aligned(batches: Iterator[pa.RecordBatch], tokenizer_json: str, model: bytes) -> Iterator[pa.RecordBatch]:
-    aligner = TokenAligner(tokenizer_json, model)
+    aligner = _aligner(tokenizer_json, model)
     for batch in batches:
         texts = batch.column(2).to_pylist()
         for a, b in runs_of_texts(texts):

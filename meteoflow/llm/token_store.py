@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -72,12 +73,18 @@ def token_at(levels: list[dict[str, bytes]], position: int) -> int:
     return token
 
 
+@lru_cache(1)
+def _id_memo(tokenizer_json: str) -> PieceMemo:
+    """Ids of pieces, kept from one task to the next in the same Python process."""
+    return PieceMemo(id_encoder(tokenizer_json))
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], tokenizer_json: str, special: list[str], end_id: int, block_tokens: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Blocks of one task's documents, which arrive in order."""
     from pyspark import TaskContext
 
     shard, first = TaskContext.get().partitionId(), 0
-    memo, end = PieceMemo(id_encoder(tokenizer_json)), np.array([end_id], "<u4").tobytes()
+    memo, end = _id_memo(tokenizer_json), np.array([end_id], "<u4").tobytes()
     doc_ids, parts, sizes, held = [], [], [], 0
 
     def block() -> pa.RecordBatch:
