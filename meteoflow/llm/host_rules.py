@@ -92,7 +92,7 @@ def judge_documents(docs: DataFrame, carry: list[str] | None = None, host: str =
     (
         measure_texts(docs.select(row.alias("doc"), "text", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host")))
         .select("doc", "measures", "host")
-        .write.parquet(path)
+        .write.parquet(path, compression="zstd")
     )
     # The rules read stored measures; in one plan with the measuring they would repeat it.
     judged = spark.read.parquet(path).withColumns({

@@ -122,7 +122,7 @@ def mix_sources(docs: DataFrame, carry: list[str] | None = None, block_words: in
     docs.select(
         row.alias("doc"), "doc_id", F.col("source").cast("string").alias("source"), key.alias("key"), F.monotonically_increasing_id().alias("row"),
         F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
-    ).write.parquet(path)
+    ).write.parquet(path, compression="zstd")
     sized = docs.sparkSession.read.parquet(path)
     targets = source_targets(sized.groupBy("key", "source").agg(F.sum("size").alias("source_size")))
 
