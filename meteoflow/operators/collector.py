@@ -214,10 +214,10 @@ def widen_pollutants(records: DataFrame, keys: Sequence[str] = POLLUTANT_KEYS) -
     """Wide frame: six fixed columns and one ``pollutant_<key>`` column per key (NULL if absent).
 
     ``station_geo`` is the coordinate list as text, ``[lat, lon]`` in shortest decimal form,
-    ``[]`` when absent. Keys are a parameter, so no extra job discovers them.
+    ``[]`` when absent. Keys are a parameter; :func:`pollutant_keys` finds those of the data.
     """
     geo_text = F.concat(
-        F.lit("["), F.array_join(F.transform(F.coalesce("_geo", F.array().cast("array<double>")), lambda x: x.cast("string")), ", "), F.lit("]")
+        F.lit("["), F.array_join(F.transform(F.coalesce("_geo", F.array().cast("array<double>")), shortest_number_text), ", "), F.lit("]")
     )
     return records.select(
         "batch_id", "seq", "city", F.col("finished_at").alias("timestamp"), "aqi", "dominant_pollutant",
@@ -256,10 +256,25 @@ def pair_summary(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _components() -> Column:
+    """Components of a pair's first pollution entry, by key."""
+    return F.try_variant_get("pollution", "$.list[0].components", "map<string,variant>")
+
+
+def pollutant_keys(records: DataFrame) -> list[str]:
+    """Every pollutant key of the records, in order. The list is as short as a table is narrow."""
+    return sorted(r[0] for r in records.select(F.explode(F.map_keys("pollutants"))).distinct().collect())
+
+
+def component_keys(pairs: DataFrame) -> list[str]:
+    """Every component key of the pairs' first pollution entries, in order."""
+    return sorted(r[0] for r in pairs.select(F.explode(F.map_keys(_components()))).distinct().collect())
+
+
 def widen_weather_pollution(pairs: DataFrame, components: Sequence[str] = COMPONENT_KEYS) -> DataFrame:
     """Wide weather frame: coordinates, eight weather fields, the pollution index and one
     ``component_<key>`` per component of the first pollution entry (NULL for an empty list)."""
-    w, p = F.col("weather"), F.col("pollution")
+    w, p, parts = F.col("weather"), F.col("pollution"), _components()
     return pairs.select(
         "batch_id", "seq", "city", "timestamp", "latitude", "longitude",
         jstr(w, "$.main.temp").try_cast("double").alias("temperature"),
@@ -271,7 +286,7 @@ def widen_weather_pollution(pairs: DataFrame, components: Sequence[str] = COMPON
         jstr(w, "$.weather[0].main").alias("weather_main"),
         jstr(w, "$.weather[0].description").alias("weather_description"),
         jlong(p, "$.list[0].main.aqi").alias("aqi_openweather"),
-        *[jstr(p, f"$.list[0].components.{k}").try_cast("double").alias(f"component_{k}") for k in components],
+        *[jstr(F.try_element_at(parts, F.lit(k)), "$").try_cast("double").alias(f"component_{k}") for k in components],
     )
 
 

@@ -12,7 +12,7 @@ from meteoflow.operators.profiling import completeness
 from meteoflow.plans.common import replace_and_read
 from meteoflow.session import read_table, work_dir
 from meteoflow.sources.http import fetch_responses
-from meteoflow.sources.sinks import append_table
+from meteoflow.sources.sinks import append_table, write_with_fill_counts
 
 # Session settings naming the base addresses of the air-quality and weather APIs; the
 # defaults are placeholders in the reserved ".test" domain until a deployment sets them.
@@ -117,6 +117,20 @@ def widen_weather_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
     return col.widen_weather_pollution(_pairs(spark, data_dir))
 
 
+def wide_frame_catalog(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write both wide frames as tables under ``target`` (a fresh shared folder by default), with a column
+    for every pollutant or component key found in the data, and list their columns with fill counts."""
+    target = target or work_dir(spark, "WIDE_FRAMES")
+    records = replace_and_read(spark, _records(spark, data_dir), f"{target}/_records")
+    pairs = replace_and_read(spark, _pairs(spark, data_dir), f"{target}/_pairs")
+    frames = {"aqicn": col.widen_pollutants(records, col.pollutant_keys(records)), "openweather": col.widen_weather_pollution(pairs, col.component_keys(pairs))}
+    rows = []
+    for frame, df in frames.items():
+        n, filled = write_with_fill_counts(df, f"{target}/{frame}")
+        rows += [(frame, name, n, count) for name, count in filled.items()]
+    return spark.createDataFrame(rows, "frame string, column_name string, n_rows long, n_filled long")
+
+
 def aqi_vs_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's AQI beside its temperature from the same run."""
     return col.aqi_vs_temperature(_records(spark, data_dir), _pairs(spark, data_dir))

@@ -30,6 +30,24 @@ def append_table(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
+def write_with_fill_counts(df: DataFrame, path: str) -> tuple[int, dict[str, int]]:
+    """Replace the table at ``path`` with ``df``; returns its rows and each column's non-NULL values.
+
+    Values are counted while they are written. Column names may hold any characters and differ in
+    upper and lower case alone.
+    """
+    spark, obs = df.sparkSession, Observation("fill")
+    setting, before = "spark.sql.caseSensitive", df.sparkSession.conf.get("spark.sql.caseSensitive")
+    spark.conf.set(setting, "true")
+    try:
+        filled = [F.count(F.col("`" + c.replace("`", "``") + "`")).alias(f"c{i}") for i, c in enumerate(df.columns)]
+        df.observe(obs, F.count(F.lit(1)).alias("rows"), *filled).write.mode("overwrite").parquet(path)
+        found = obs.get
+    finally:
+        spark.conf.set(setting, before)
+    return found["rows"], {c: found[f"c{i}"] for i, c in enumerate(df.columns)}
+
+
 def write_load(df: DataFrame, table_dir: str, load_id: str) -> int:
     """Write ``df`` as one load of the table at ``table_dir``; returns the rows written.
 
