@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,8 +45,9 @@ def water_quality_clean(
     aliases: DataFrame,
     mode: str = "contains",
     select_members: bool = True,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Sample rows of monitored places, in the seven published columns.
+    """Sample rows of monitored places, in the seven published columns, after any columns to ``keep``.
 
     Missing-value tokens become NULL, the commune is recoded through the alias table, then
     matched to the first listed place containing it (``mode="exact"``: equal to it). Rows
@@ -53,10 +56,10 @@ def water_quality_clean(
     """
     rows = samples.where(is_sample_member()) if select_members else samples
     fields = [old for _, old in WATER_COLUMNS if old]
-    cleaned = rows.select(null_if_missing(COMMUNE).alias("_commune"), *[null_if_missing(f).alias(f) for f in fields])
+    cleaned = rows.select(*keep, null_if_missing(COMMUNE).alias("_commune"), *[null_if_missing(f).alias(f) for f in fields])
     recoded = recode_aliases(cleaned, "_commune", aliases)
     matched = match_city(recoded, "_commune", locations, mode, out="_city").where(F.col("_city").isNotNull())
-    return matched.select(*[F.col(old if old else "_city").alias(new) for new, old in WATER_COLUMNS])
+    return matched.select(*keep, *[F.col(old if old else "_city").alias(new) for new, old in WATER_COLUMNS])
 
 
 def commune_lookup(samples: DataFrame, locations: DataFrame, aliases: DataFrame, mode: str = "contains") -> DataFrame:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow.operators import resources, water
+from meteoflow.plans.common import replace_and_read
 from meteoflow.session import broadcast_if_small, read_table, work_dir
 from meteoflow.sources.listing import extract_resource_cards
 from meteoflow.sources.sinks import append_table, read_loads, write_load
@@ -120,3 +122,43 @@ def water_refresh(spark: SparkSession, data_dir: str, target: str | None = None,
     log = spark.createDataFrame([(WATER_TABLE, now, n)], "table_name string, loaded_at timestamp_ntz, n_rows bigint")
     append_table(log, f"{target}/load_log")
     return stored
+
+
+def _crawled_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards of the listing pages with ``crawled_on``, the date in the page's address; others are left out."""
+    pages = read_table(spark, data_dir, "resource_pages")
+    found = F.regexp_extract("url", r"[?&]crawl=(\d{4}-\d\d-\d\d)(?:[&#]|$)", 1)
+    dated = pages.select("page_id", F.try_to_timestamp(found, F.lit("yyyy-MM-dd")).cast("date").alias("crawled_on")).where("crawled_on is not null")
+    return extract_resource_cards(pages).join(dated, "page_id")
+
+
+def water_load_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Backfill the water table under ``target`` (a fresh shared folder by default): replay the scheduled
+    water job once for every date on which the archive listing was crawled.
+
+    Each run sees the pages of its date, takes its cut-off from the load log that the runs before left
+    beside the table, loads the archives updated since, and is logged at its date's midnight, also when
+    it loads nothing. Returns one row per run and loaded archive, with the date of the run before.
+
+    Sample rows are cleaned once for all runs. The loop is as long as the list of crawl dates. A replay
+    that was interrupted goes on after its last logged run, and its loads replace unfinished ones.
+    """
+    target = target or work_dir(spark, "WATER_HISTORY")
+    cards = replace_and_read(spark, _crawled_cards(spark, data_dir), f"{target}/_cards")
+    titles = resources.select_fresh_resources(cards, None).select(F.col("title").alias("archive")).distinct()
+    samples = read_table(spark, data_dir, "water_samples").join(broadcast_if_small(titles), "archive", "left_semi")
+    rows = replace_and_read(spark, water.water_quality_clean(samples, *_lookups(spark, data_dir), keep=["archive"]), f"{target}/_rows")
+    log_schema, runs = "table_name string, loaded_at timestamp_ntz, n_rows bigint", []
+    append_table(spark.createDataFrame([], log_schema), f"{target}/load_log")
+    for (day,) in sorted(cards.select("crawled_on").distinct().collect()):
+        midnight = dt.datetime.combine(day, dt.time())
+        since = resources.load_cutoff(spark.read.schema(log_schema).parquet(f"{target}/load_log"), WATER_TABLE)
+        if since is not None and since >= midnight:
+            continue
+        fresh = resources.select_fresh_resources(cards.where(F.col("crawled_on") == F.lit(day)), since).select(F.col("title").alias("archive")).distinct()
+        n, _ = _add_load(spark, rows.join(broadcast_if_small(fresh), "archive", "left_semi").drop("archive"), target, f"crawl-{day}")
+        append_table(spark.createDataFrame([(WATER_TABLE, midnight, n)], log_schema), f"{target}/load_log")
+        runs.append(fresh.select(F.lit(day).alias("crawl_date"), "archive", F.lit(since and since.date()).cast("date").alias("previous_crawl")))
+    loaded = reduce(DataFrame.unionByName, runs, spark.createDataFrame([], "crawl_date date, archive string, previous_crawl date"))
+    sizes = rows.groupBy("archive").agg(F.count("*").alias("n"))
+    return loaded.join(sizes, "archive", "left").select("crawl_date", F.col("archive").alias("title"), "previous_crawl", F.coalesce("n", F.lit(0)).alias("n_rows"))

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
 import os
 import zipfile
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
 from meteoflow.functions.text import MISSING_TOKENS
 from meteoflow.operators.water import WATER_COLUMNS
+from meteoflow.operators.water import water_quality_clean as clean_rows
 from meteoflow.plans import streams, water
+from meteoflow.session import read_table
 from meteoflow.sources.zipped_csv import read_archives
+from tests.test_jobs import _cards
 
 
 def _rows(df):
@@ -69,3 +74,24 @@ def test_every_kind_of_load_adds_to_one_table(spark, odd, tmp_path):
     wanted += _rows(water.water_quality_clean_frame(spark, odd))
     streams.water_quality_stream_load(spark, odd, target)
     assert _rows(water.water_table(spark, target)) == sorted(wanted, key=str)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_history_replays_every_crawl(spark, data_root, folder, tmp_path):
+    data_dir = os.path.join(data_root, folder)
+    pages = {}
+    for page in pq.read_table(os.path.join(data_dir, "resource_pages.parquet")).to_pylist():
+        pages.setdefault(dt.date.fromisoformat(page["url"].split("crawl=")[1][:10]), []).append(page["html"])
+    sizes = Counter(r.archive for r in clean_rows(read_table(spark, data_dir, "water_samples"), read_table(spark, data_dir, "locations"), read_table(spark, data_dir, "location_aliases"), keep=["archive"]).collect())
+    wanted, before = [], None
+    for day, htmls in sorted(pages.items()):
+        cards = [c for html in htmls for c in _cards(html)]
+        fresh = {lines[0] for lines, updated in cards if updated and not any("dept" in x or ".pdf" in x for x in lines) and (before is None or updated > before)}
+        wanted += [(day, title, before, sizes[title]) for title in fresh]
+        before = day
+    found = water.water_load_history(spark, data_dir, str(tmp_path))
+    assert _rows(found) == sorted(wanted, key=str) and wanted
+    assert water.water_table(spark, str(tmp_path)).count() == sum(n for *_, n in wanted)
+    log = spark.read.parquet(str(tmp_path / "load_log")).orderBy("loaded_at").collect()
+    assert [r.loaded_at.date() for r in log] == sorted(pages)
+    assert water.water_load_history(spark, data_dir, str(tmp_path)).count() == 0  # everything is logged
