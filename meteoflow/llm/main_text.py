@@ -29,6 +29,8 @@ from meteoflow.session import read_table
 _ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
 # Elements of a page that end a drawing without an end tag.
 _AFTER_DRAWING = r"(?:body|blockquote|center|dd|div|dl|dt|h[1-6]|li|menu|ol|p|pre|table|ul)(?=[\s/>])"
+_UNSEEN = r"(?:script|style|title|noscript|template|textarea|select|iframe)(?![^\s/>])"
+_UNSEEN_TO_THE_END = re.compile(rf"<!--|<{_UNSEEN}", re.I)
 # A head has no rule of its own: all its text stands in elements that are unseen by themselves, and
 # its end tag may be missing.
 _MARKUP = re.compile(
@@ -59,8 +61,20 @@ class Page:
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
 
+def _without_broken_tags(html: str) -> str:
+    """The page with every "<" after its last ">" as plain text, as no tag can end there.
+
+    The search for tags would otherwise read to the end of the page from each of them.
+    """
+    last = html.rfind(">") + 1
+    unseen = _UNSEEN_TO_THE_END.search(html, last)
+    end = unseen.start() if unseen else len(html)
+    return html[:last] + html[last:end].replace("<", "&lt;") + html[end:] if html.find("<", last, end) >= 0 else html
+
+
 def parse_page(html: str) -> Page:
     """Read a page as browsers do: unclosed and stray tags are borne, unseen content is left out."""
+    html = _without_broken_tags(html)
     page = Page()
     open_: list[tuple[str, int]] = [("body", 0)]
     text: list[str] = []

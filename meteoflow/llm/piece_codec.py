@@ -22,6 +22,7 @@ from meteoflow.session import read_table
 
 _SPACE = "▁"  # stands for a space inside pieces
 _SYMBOLS = 1 << 22  # piece ids, then code points without a piece of their own
+LONG_WORD = 64  # characters from which a word is worth cutting further
 _NONE = np.iinfo(np.int64).max
 
 
@@ -52,6 +53,8 @@ class PieceVocabulary:
         ]
         table = np.array(sorted(pairs), np.int64).reshape(-1, 2)
         self.keys, self.merged, self.rank = table[:, 0], table[:, 1], rank
+        self.beside = {p[k : k + 2] for p in self.ids for k in range(len(p) - 1)}
+        self.longest = max(map(len, self.ids))
         # Pieces whose own extension ranks as high or higher: after such a merge the next one
         # may be the extension, so only one occurrence is merged in a round.
         self.eager = np.zeros(_SYMBOLS, bool)
@@ -143,8 +146,23 @@ class PieceVocabulary:
         if not text:
             return []
         parts = [" " + text] if _SPACE in text else cut_at_spaces(" " + text)
+        if max(map(len, parts)) > LONG_WORD:
+            parts = [p for part in parts for p in (self._cut_long(part) if len(part) > LONG_WORD else [part])]
         return parts if parts[0] else parts[1:]
 
+    def _cut_long(self, word: str) -> list[str]:
+        """Cut where no piece that occurs in the word reaches across, as often in text without spaces."""
+        shown, cuts, reach = word.replace(" ", _SPACE), [0], 0
+        for k in range(len(shown) - 1):
+            if shown[k : k + 2] in self.beside:
+                for end in range(min(len(shown), k + self.longest), max(reach, k + 1), -1):
+                    if shown[k:end] in self.ids:
+                        reach = end
+                        break
+            if reach <= k + 1:
+                cuts.append(k + 1)
+        return [word[a:b] for a, b in zip(cuts, [*cuts[1:], len(word)], strict=True)]
+
     def encode(self, text: str) -> list[int]:
         return [i for ids in self.encode_words([w.replace(" ", _SPACE) for w in self.words(text)]) for i in ids]
 

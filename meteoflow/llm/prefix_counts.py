@@ -13,6 +13,7 @@ import os
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,14 @@ def _starts(likely: int, end: int) -> tuple[int, ...]:
     return (*range(likely, end), *range(likely - 1, -1, -1))
 
 
+def _blanks(text: str, start: int) -> str:
+    """The white space that begins at ``start``, to its end."""
+    end = start
+    while end < len(text) and _is_blank(text[end]):
+        end += 1
+    return text[start:end]
+
+
 def _is_blank(character: str) -> bool:
     """White space as the word pattern has it, without the four separator controls."""
     return character.isspace() and not "\x1c" <= character <= "\x1f"
@@ -102,7 +111,8 @@ class PrefixCounter:
         begin = 0
         for end in range(1, len(text) + 1):
             # Only one start is right; it is mostly that of the last prefix or close behind it.
-            for begin in _starts(begin, end) if end < 64 else range(max(0, end - self.longest), end):
+            low = max(0, end - self.longest)
+            for begin in _starts(begin, end) if end < 64 else chain(range(max(begin, low), end), range(begin - 1, low - 1, -1)):
                 token = get(text[begin:end])
                 if token is not None and (fits(last[begin], token) if begin else self.complete(token)):
                     break
@@ -115,7 +125,7 @@ class PrefixCounter:
     def counts(self, text: str) -> list[int]:
         """Tokens of ``text[:j]`` for every j from 1, without special strings in the text."""
         out: list[int] = []
-        blank_from, before = 0, 0  # the white space that a prefix ends with is one word
+        blank_from, before, blanks = 0, 0, []  # the white space that a prefix ends with is one word
         for word in self.split(text):
             own = self.word_counts(word)
             if len(word) == 3 and word in ("'re", "'ve", "'ll"):
@@ -128,8 +138,8 @@ class PrefixCounter:
                 if _is_blank(c):
                     if not out or not _is_blank(text[len(out) - 1]):
                         blank_from = len(out)
-                    blanks = self.word_counts(text[blank_from : len(out) + 1])[-1]
-                    out.append((out[blank_from - 1] if blank_from else 0) + blanks)
+                        blanks = self.word_counts(_blanks(text, blank_from))
+                    out.append((out[blank_from - 1] if blank_from else 0) + blanks[len(out) - blank_from])
                 else:
                     out.append(before + own[k])
             before += own[-1]
