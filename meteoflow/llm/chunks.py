@@ -7,6 +7,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 _INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _LOOSE_SPACE = re.compile(r" (?:(?<=\s )|(?=\s))")
@@ -44,7 +45,7 @@ class PieceMemo(dict):
             self.earlier = dict(self)
             self.clear()
             self.chars = 0
-        new = {piece for text in texts for piece in text if piece not in self}
+        new = {piece for piece in set(chain.from_iterable(texts)) if piece not in self}
         if new:
             self.chars += sum(map(len, new))
             known = self.earlier.keys() & new

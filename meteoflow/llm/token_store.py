@@ -76,7 +76,7 @@ def token_at(levels: list[dict[str, bytes]], position: int) -> int:
 @lru_cache(1)
 def _id_memo(tokenizer_json: str) -> PieceMemo:
     """Ids of pieces, kept from one task to the next in the same Python process."""
-    return PieceMemo(id_encoder(tokenizer_json))
+    return PieceMemo(id_encoder(tokenizer_json), max_chars=3_000_000)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], tokenizer_json: str, special: list[str], end_id: int, block_tokens: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
