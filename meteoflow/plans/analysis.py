@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflow.operators import audit, profiling, snapshots, summaries
+from meteoflow.operators import audit, incidents, profiling, snapshots, summaries
 from meteoflow.operators.air_quality import AIR_QUALITY_KEY
 from meteoflow.plans.clean import air_quality_clean_frame, weather_clean_frame
 from meteoflow.plans.common import replace_and_read
 from meteoflow.plans.water import water_quality_clean_frame
 from meteoflow.session import read_table, work_dir
+from meteoflow.sources.raw import count_elements
 
 
 def stored_clean_tables(spark: SparkSession, data_dir: str, names: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
@@ -122,6 +123,12 @@ def raw_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.unionByName(air)
 
 
+def collection_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of the half-hourly schedule in which no poll brought usable data, per source."""
+    weather, air = (count_elements(read_table(spark, data_dir, t)).withColumn("source", F.lit(s)) for t, s in (("weather_raw", "weather"), ("aqicn_raw", "aqicn")))
+    return incidents.collection_outages(weather.unionByName(air))
+
+
 def water_conformity_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly drinking-water conformity per monitored place: samples checked and non-conforming."""
     return summaries.water_conformity(water_quality_clean_frame(spark, data_dir))

@@ -10,7 +10,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflow.operators import resources, water
+from meteoflow.operators import incidents, resources, water
+from meteoflow.operators.spellings import suggest_aliases
 from meteoflow.plans.common import replace_and_read
 from meteoflow.session import broadcast_if_small, read_table, work_dir
 from meteoflow.sources.listing import extract_resource_cards
@@ -24,10 +25,10 @@ def _lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "locations"), read_table(spark, data_dir, "location_aliases")
 
 
-def water_quality_clean_frame(spark: SparkSession, data_dir: str, mode: str = "contains") -> DataFrame:
+def water_quality_clean_frame(spark: SparkSession, data_dir: str, mode: str = "contains", keep: tuple[str, ...] = ()) -> DataFrame:
     """HUBEAU_CLEAN rows as a DataFrame: sample members only, communes matched to places."""
     locations, aliases = _lookups(spark, data_dir)
-    return water.water_quality_clean(read_table(spark, data_dir, "water_samples"), locations, aliases, mode=mode)
+    return water.water_quality_clean(read_table(spark, data_dir, "water_samples"), locations, aliases, mode=mode, keep=keep)
 
 
 def _add_load(spark: SparkSession, rows: DataFrame, target: str | None, load_id: str | None = None) -> tuple[int, DataFrame]:
@@ -66,6 +67,18 @@ def match_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return water.commune_lookup(read_table(spark, data_dir, "water_samples"), locations, aliases)
 
 
+def suggest_city_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commune spellings that match no monitored place, with the place they most likely mean and the rows lost."""
+    locations, aliases = _lookups(spark, data_dir)
+    spellings = water.commune_lookup(read_table(spark, data_dir, "water_samples").where(water.is_sample_member()), locations, aliases)
+    return suggest_aliases(spellings.where("city_name is null").select(F.col("commune").alias("spelling"), "n_rows"), locations)
+
+
+def water_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a supply network of a monitored place failed its quality limits, and when it was in order again."""
+    return incidents.water_incidents(water_quality_clean_frame(spark, data_dir, keep=("cdreseau",)))
+
+
 def water_archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive members: whether they hold sample rows, with row and distinct-sample counts."""
     return water.archive_inventory(read_table(spark, data_dir, "water_samples"))

@@ -30,6 +30,12 @@ def _exploded(parsed: DataFrame, type_: str, name: str) -> DataFrame:
     return parsed.select("batch_id", "ingested_at", F.posexplode(F.coalesce(small, large)).alias("pos", name))
 
 
+def count_elements(raw: DataFrame, text_col: str = "raw_json") -> DataFrame:
+    """``batch_id, ingested_at, n_elements`` of each raw row; NULL, invalid or non-array text has none."""
+    items = F.coalesce(F.try_variant_get(single_value("_values"), "$", "array<variant>"), F.col("_elements"))
+    return _parsed(raw, text_col).select("batch_id", "ingested_at", F.coalesce(F.size(items), F.lit(0)).alias("n_elements"))
+
+
 def flatten_batches(raw: DataFrame, text_col: str = "raw_json") -> DataFrame:
     """One row per array element: ``batch_id, ingested_at, pos, element`` (a VARIANT).
 

@@ -153,34 +153,30 @@ def stream_poll_metrics(
 ) -> StreamingQuery:
     """Maintain per-run poll metrics as fetch-log rows arrive, in any order and batching.
 
-    A streaming aggregation keeps one state row per (source, batch_id) in the checkpointed
-    state store; in update mode each epoch writes the rows it changed to its own
-    ``_epoch=<id>`` folder (replaced on replay). :func:`read_poll_metrics` takes each run's
-    latest version.
+    Each micro-batch writes its own counts per (source, batch_id) to an ``_epoch=<id>`` folder, replaced
+    on replay; :func:`read_poll_metrics` merges them. No state is kept between micro-batches, however
+    many runs there have been.
     """
-    stream = _read_stream(spark, source, RESPONSE_SCHEMA, max_files_per_trigger)
-    ok = (F.col("http_status") == 200) & parse_json_strict("body").isNotNull()
-    agg = stream.groupBy("source", "batch_id").agg(
-        F.min("started_at").alias("started_at"),
-        F.max("finished_at").alias("finished_at"),
-        F.count(F.lit(1)).alias("n_requests"),
-        F.count_if(ok).alias("n_success"),
-    )
-
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn("version", F.lit(epoch_id)).write.mode("overwrite").parquet(f"{target}/_epoch={epoch_id}")
+        ok = (F.col("http_status") == 200) & parse_json_strict("body").isNotNull()
+        counts = batch.groupBy("source", "batch_id").agg(
+            F.min("started_at").alias("started_at"),
+            F.max("finished_at").alias("finished_at"),
+            F.count(F.lit(1)).alias("n_requests"),
+            F.count_if(ok).alias("n_success"),
+        )
+        counts.write.mode("overwrite").parquet(f"{target}/_epoch={epoch_id}")
 
-    writer = agg.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    return _start(_read_stream(spark, source, RESPONSE_SCHEMA, max_files_per_trigger), write, checkpoint, available_now, interval)
 
 
 def read_poll_metrics(spark: SparkSession, target: str) -> DataFrame:
-    """Latest metrics row per (source, batch_id) from :func:`stream_poll_metrics` output."""
-    versions = spark.read.parquet(target).drop("_epoch")
-    latest = versions.groupBy("source", "batch_id").agg(F.max_by(F.struct("started_at", "finished_at", "n_requests", "n_success"), "version").alias("m"))
-    return latest.select(
-        "source", "batch_id", "m.started_at", "m.finished_at",
-        seconds_between("m.started_at", "m.finished_at").alias("duration_s"),
-        "m.n_requests", "m.n_success", (F.col("m.n_requests") - F.col("m.n_success")).alias("n_failed"),
+    """One metrics row per (source, batch_id), merged from the counts that :func:`stream_poll_metrics` wrote."""
+    runs = spark.read.parquet(target).groupBy("source", "batch_id").agg(
+        F.min("started_at").alias("started_at"), F.max("finished_at").alias("finished_at"),
+        F.sum("n_requests").alias("n_requests"), F.sum("n_success").alias("n_success"),
+    )
+    return runs.select(
+        "source", "batch_id", "started_at", "finished_at", seconds_between("started_at", "finished_at").alias("duration_s"),
+        "n_requests", "n_success", (F.col("n_requests") - F.col("n_success")).alias("n_failed"),
     )
