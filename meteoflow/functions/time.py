@@ -37,8 +37,11 @@ def utc_to_local(ts: Column | str, zone: str = "Europe/Paris") -> Column:
 
 
 def parse_iso_instant(text: Column | str) -> Column:
-    """ISO-8601 text with an offset ('2024-01-11T22:00:00+01:00') to an instant; NULL if unreadable."""
-    return F.try_to_timestamp(_c(text), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
+    """ISO-8601 text with an offset ('2024-01-11T22:00:00+01:00') to an instant; NULL if unreadable.
+
+    Seconds may have a fraction, kept to the microsecond.
+    """
+    return F.try_to_timestamp(_c(text), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"))
 
 
 def parse_iso_date(text: Column | str) -> Column:

@@ -50,8 +50,8 @@ def _header_columns() -> list:
         _idx(),
         jstr(e, "$.data.city.name").alias("city_name"),
         jstr(e, "$.data.city.url").alias("city_url"),
-        jstr(e, "$.data.city.geo[0]").try_cast("double").alias("latitude"),
-        jstr(e, "$.data.city.geo[1]").try_cast("double").alias("longitude"),
+        jdouble(e, "$.data.city.geo[0]").alias("latitude"),
+        jdouble(e, "$.data.city.geo[1]").alias("longitude"),
         jlong(e, "$.data.aqi").alias("aqi"),
         jstr(e, "$.data.dominentpol").alias("dominent_pol"),
         _measurement_time(),

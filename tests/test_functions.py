@@ -11,6 +11,7 @@ from meteoflow.functions.json import is_json_value, jlong, json_array, parse_jso
 from meteoflow.functions.numbers import try_number
 from meteoflow.functions.text import null_if_missing, path_segment_encode
 from meteoflow.functions.time import epoch_to_utc, parse_french_date, parse_iso_instant, utc_to_local
+from meteoflow.operators.stations import ok_payloads, station_elements, station_header
 
 
 def _one(spark, col, rows, schema="x string"):
@@ -73,3 +74,17 @@ def test_path_segment_encoding(spark):
 def test_missing_tokens(spark):
     rows = [("",), ("NA",), ("N/A",), ("null",), ("NaN",), ("None",), ("<NA>",), ("#N/A",), ("x",), (" NA",)]
     assert _one(spark, null_if_missing("x"), rows) == [None] * 8 + ["x", " NA"]
+
+
+def test_iso_instants_with_fractions(spark):
+    rows = [("2024-01-11T22:00:00+01:00",), ("2024-01-11T22:00:00.5+01:00",), ("2024-01-11T21:00:00.123456Z",), ("2024-01-11T21:00:00.Z",), ("2024-01-11",)]
+    found = spark.createDataFrame(rows, "x string").select(F.date_format(parse_iso_instant("x"), "HH:mm:ss.SSSSSS").alias("t")).collect()
+    assert [r.t for r in found] == ["21:00:00.000000", "21:00:00.500000", "21:00:00.123456", None, None]
+
+
+def test_station_coordinates_are_numbers(spark):
+    element = '{"status":"ok","data":{"idx":1,"city":{"geo":%s}}}'
+    raw = "[" + ",".join(element % g for g in ('[48.85,"2.35"]', '["NaN","1d"]', "[null]")) + "]"
+    polls = spark.createDataFrame([(1, raw)], "batch_id long, raw_json string").withColumn("ingested_at", F.lit("2025-01-01").cast("timestamp_ntz"))
+    header = station_header(ok_payloads(station_elements(polls))).orderBy("pos").collect()
+    assert [(r.latitude, r.longitude) for r in header] == [(48.85, 2.35), (None, None), (None, None)]
