@@ -42,18 +42,32 @@ def water_conformity(samples: DataFrame) -> DataFrame:
 
 def daily_weather(weather_clean: DataFrame) -> DataFrame:
     """Per API city id and local (Paris) day: observations, temperature range and mean, mean
-    humidity and the rain summed over the hourly readings, with the day's latest city name.
+    humidity and the rain of the day, with the day's latest city name.
 
-    Rows without a city id or time are left out.
+    Each reading tells the rain of the hour before it, so readings of the same hour overlap; the
+    latest one with a value counts for its hour. Rows without a city id or time are left out.
     """
     rows = weather_clean.where(F.col("city_id").isNotNull() & F.col("dt").isNotNull())
-    return rows.groupBy("city_id", F.to_date("dt_utc_plus2").alias("local_date")).agg(
+    hours = rows.groupBy("city_id", F.to_date("dt_utc_plus2").alias("local_date"), F.floor(F.col("dt") / 3600).alias("hour")).agg(
+        F.max("dt").alias("dt"),
         F.max_by("city_name", "dt").alias("city_name"),
         F.count(F.lit(1)).alias("n_obs"),
         F.min("temperature").alias("temp_min"),
         F.max("temperature").alias("temp_max"),
-        F.avg("temperature").alias("temp_mean"),
-        F.avg("humidity").alias("humidity_mean"),
+        *[agg(c).alias(f"{name}_{c}") for c in ("temperature", "humidity") for name, agg in (("sum", F.sum), ("n", F.count))],
+        F.max_by("rain_1h", F.when(F.col("rain_1h").isNotNull(), F.col("dt"))).alias("rain_1h"),
+    )
+
+    def mean(c: str) -> Column:
+        return F.try_divide(F.sum(f"sum_{c}"), F.sum(f"n_{c}"))
+
+    return hours.groupBy("city_id", "local_date").agg(
+        F.max_by("city_name", "dt").alias("city_name"),
+        F.sum("n_obs").alias("n_obs"),
+        F.min("temp_min").alias("temp_min"),
+        F.max("temp_max").alias("temp_max"),
+        mean("temperature").alias("temp_mean"),
+        mean("humidity").alias("humidity_mean"),
         F.sum("rain_1h").alias("rain_1h_total"),
     )
 

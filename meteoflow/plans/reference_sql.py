@@ -246,9 +246,12 @@ FROM d GROUP BY CITY_NAME, month
 DAILY_WEATHER_SUMMARY_SQL = f"""
 SELECT city_id, CAST(dt_utc_plus2 AS DATE) AS local_date, arg_max(city_name, dt) AS city_name, count(*) AS n_obs,
        min(temperature) AS temp_min, max(temperature) AS temp_max, avg(temperature) AS temp_mean,
-       avg(humidity) AS humidity_mean, sum(rain_1h) AS rain_1h_total
-FROM ({WEATHER_CLEAN_SQL}) AS w
-WHERE city_id IS NOT NULL AND dt IS NOT NULL
+       avg(humidity) AS humidity_mean, sum(rain_1h) FILTER (WHERE nth_last = 1) AS rain_1h_total
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY city_id, CAST(dt_utc_plus2 AS DATE), dt // 3600 ORDER BY rain_1h IS NULL, dt DESC) AS nth_last
+  FROM ({WEATHER_CLEAN_SQL}) AS w
+  WHERE city_id IS NOT NULL AND dt IS NOT NULL
+) AS r
 GROUP BY city_id, CAST(dt_utc_plus2 AS DATE)
 """
 

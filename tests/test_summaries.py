@@ -35,3 +35,14 @@ def test_daily_air_quality_peak_ties_and_missing_aqi(spark):
     assert (late.peak_pollutant, late.peak_band_color, late.peak_band_label) == (None, "red", "Très mauvais")
     empty = got[(2, "2024-05-01")]
     assert (empty.n_aqi, empty.aqi_max, empty.peak_band_color, empty.peak_pollutant) == (0, None, None, "so2")
+
+
+def test_rain_of_overlapping_hours_counts_once(spark):
+    at = lambda minute: (1_714_550_400 + 60 * minute, _t("2024-05-01 10:00:00") + dt.timedelta(minutes=minute))
+    rows = [
+        (7, *at(0), "A", 10.0, 50, 0.4), (7, *at(30), "A", 12.0, 60, 0.6), (7, *at(45), "B", None, None, None),
+        (7, *at(60), "C", 17.0, 70, 1.0), (8, *at(0), "D", None, 40, None), (None, *at(0), "E", 1.0, 1, 1.0),
+    ]
+    schema = "city_id long, dt long, dt_utc_plus2 timestamp_ntz, city_name string, temperature double, humidity long, rain_1h double"
+    got = {r.city_id: tuple(r)[2:] for r in summaries.daily_weather(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {7: ("C", 4, 10.0, 17.0, 13.0, 60.0, 1.6), 8: ("D", 1, None, None, None, 40.0, None)}
