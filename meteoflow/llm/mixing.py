@@ -96,7 +96,7 @@ def _drawn_blocks(targets: DataFrame, block_words: int, shard_blocks: int, seed:
     before = Window.partitionBy("key").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     slots = (
         counts.withColumn("first", F.coalesce(F.sum("slots").over(before), F.lit(0)))
-        .repartition("key", "shard")  # so that many tasks make the slots, also those of a large source
+        .repartition(math.ceil(shards / 16), "key", "shard")  # many tasks make the slots, also those of a large source
         .withColumn("slot", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("slots") - 1)))
         .where(F.col("slot") < MOST_REPEATS * F.col("blocks"))
     )
@@ -141,7 +141,10 @@ def mix_sources(docs: DataFrame, carry: list[str] | None = None, block_words: in
         .withColumn("block", F.explode(F.sequence(F.floor(start / block_words), F.floor((end - 1) / block_words))))
         .select("key", "block", "row", (F.least(end, (F.col("block") + 1) * block_words) - F.greatest(start, F.col("block") * block_words)).alias("words"))
     )
-    taken = pieces.join(_drawn_blocks(targets, block_words, shard_blocks, seed), ["key", "block"]).groupBy("row").agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
+    # The drawn blocks grow with the corpus, but come from the few rows of the shards, by which Spark
+    # judges their size; without the hint it would collect them on the driver and broadcast them.
+    drawn = _drawn_blocks(targets, block_words, shard_blocks, seed).hint("merge")
+    taken = pieces.join(drawn, ["key", "block"]).groupBy("row").agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
     return (
         sized.join(taken, "row", "left")
         .join(targets.drop("source"), "key")
