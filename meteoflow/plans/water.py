@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow.operators import incidents, resources, water
@@ -19,6 +20,7 @@ from meteoflow.sources.sinks import append_table, read_loads, write_load
 from meteoflow.sources.zipped_csv import read_archives
 
 WATER_TABLE = "HUBEAU_CLEAN"
+LOADS_AT_ONCE = 8  # loads of a backfill that are written side by side
 
 
 def _lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -137,12 +139,11 @@ def water_refresh(spark: SparkSession, data_dir: str, target: str | None = None,
     return stored
 
 
-def _crawled_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cards of the listing pages with ``crawled_on``, the date in the page's address; others are left out."""
-    pages = read_table(spark, data_dir, "resource_pages")
+def _crawled_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing pages with ``crawled_on``, the date in the page's address; others are left out."""
     found = F.regexp_extract("url", r"[?&]crawl=(\d{4}-\d\d-\d\d)(?:[&#]|$)", 1)
-    dated = pages.select("page_id", F.try_to_timestamp(found, F.lit("yyyy-MM-dd")).cast("date").alias("crawled_on")).where("crawled_on is not null")
-    return extract_resource_cards(pages).join(dated, "page_id")
+    pages = read_table(spark, data_dir, "resource_pages")
+    return pages.withColumn("crawled_on", F.try_to_timestamp(found, F.lit("yyyy-MM-dd")).cast("date")).where("crawled_on is not null")
 
 
 def water_load_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -153,25 +154,41 @@ def water_load_history(spark: SparkSession, data_dir: str, target: str | None =
     beside the table, loads the archives updated since, and is logged at its date's midnight, also when
     it loads nothing. Returns one row per run and loaded archive, with the date of the run before.
 
-    Sample rows are cleaned once for all runs. The loop is as long as the list of crawl dates. A replay
-    that was interrupted goes on after its last logged run, and its loads replace unfinished ones.
+    As every run leaves its midnight in the log, the cut-offs and archives of all runs are found together;
+    the runs of a block are then loaded side by side and logged. Sample rows are cleaned once and stored by
+    archive, so a run reads only what it loads. A replay that was interrupted goes on after its last logged
+    run, and its loads replace unfinished ones.
     """
     target = target or work_dir(spark, "WATER_HISTORY")
-    cards = replace_and_read(spark, _crawled_cards(spark, data_dir), f"{target}/_cards")
-    titles = resources.select_fresh_resources(cards, None).select(F.col("title").alias("archive")).distinct()
-    samples = read_table(spark, data_dir, "water_samples").join(broadcast_if_small(titles), "archive", "left_semi")
-    rows = replace_and_read(spark, water.water_quality_clean(samples, *_lookups(spark, data_dir), keep=["archive"]), f"{target}/_rows")
-    log_schema, runs = "table_name string, loaded_at timestamp_ntz, n_rows bigint", []
-    append_table(spark.createDataFrame([], log_schema), f"{target}/load_log")
-    for (day,) in sorted(cards.select("crawled_on").distinct().collect()):
-        midnight = dt.datetime.combine(day, dt.time())
-        since = resources.load_cutoff(spark.read.schema(log_schema).parquet(f"{target}/load_log"), WATER_TABLE)
-        if since is not None and since >= midnight:
-            continue
-        fresh = resources.select_fresh_resources(cards.where(F.col("crawled_on") == F.lit(day)), since).select(F.col("title").alias("archive")).distinct()
-        n, _ = _add_load(spark, rows.join(broadcast_if_small(fresh), "archive", "left_semi").drop("archive"), target, f"crawl-{day}")
-        append_table(spark.createDataFrame([(WATER_TABLE, midnight, n)], log_schema), f"{target}/load_log")
-        runs.append(fresh.select(F.lit(day).alias("crawl_date"), "archive", F.lit(since and since.date()).cast("date").alias("previous_crawl")))
-    loaded = reduce(DataFrame.unionByName, runs, spark.createDataFrame([], "crawl_date date, archive string, previous_crawl date"))
+    log_path, log_schema = f"{target}/load_log", "table_name string, loaded_at timestamp_ntz, n_rows bigint"
+    append_table(spark.createDataFrame([], log_schema), log_path)
+    log = spark.read.schema(log_schema).parquet(log_path)
+    last = resources.load_cutoff(log, WATER_TABLE)
+    pages = _crawled_pages(spark, data_dir)
+    midnight = F.col("crawled_on").cast("timestamp_ntz")
+    new = pages.select(F.lit(WATER_TABLE).alias("table_name"), midnight.alias("loaded_at")).distinct()
+    new = new if last is None else new.where(F.col("loaded_at") > F.lit(last.isoformat(sep=" ")).cast("timestamp_ntz"))
+    cutoffs = resources.earlier_loads(log.select("table_name", "loaded_at").union(new), WATER_TABLE).join(new.select("loaded_at"), "loaded_at", "left_semi")
+    runs = replace_and_read(spark, cutoffs.select(F.col("loaded_at").cast("date").alias("crawled_on"), "since"), f"{target}/_runs")
+
+    crawled = extract_resource_cards(pages).join(pages.select("page_id", "crawled_on"), "page_id").join(F.broadcast(runs), "crawled_on")
+    fresh = resources.select_fresh_resources(crawled, F.col("since")).select("crawled_on", F.col("title").alias("archive"), "since").distinct()
+    fresh = replace_and_read(spark, fresh, f"{target}/_fresh")
+    samples = read_table(spark, data_dir, "water_samples").join(broadcast_if_small(fresh.select("archive").distinct()), "archive", "left_semi")
+    cleaned = water.water_quality_clean(samples, *_lookups(spark, data_dir), keep=["archive"])
+    cleaned.write.mode("overwrite").partitionBy("archive").parquet(f"{target}/_rows")
+    rows = spark.read.schema(cleaned.schema).parquet(f"{target}/_rows")
     sizes = rows.groupBy("archive").agg(F.count("*").alias("n"))
-    return loaded.join(sizes, "archive", "left").select("crawl_date", F.col("archive").alias("title"), "previous_crawl", F.coalesce("n", F.lit(0)).alias("n_rows"))
+    loads = replace_and_read(spark, fresh.join(sizes, "archive", "left"), f"{target}/_loads")
+
+    def load(run: Row) -> tuple[str, dt.datetime, int]:
+        n, _ = _add_load(spark, rows.where(F.col("archive").isin(run.archives)).drop("archive"), target, f"crawl-{run.crawled_on}")
+        return WATER_TABLE, dt.datetime.combine(run.crawled_on, dt.time()), n
+
+    # An archive without rows has nothing to load; a run without archives still leaves its empty load.
+    found = loads.where("n > 0").groupBy("crawled_on").agg(F.collect_list("archive").alias("archives"))
+    todo = runs.join(found, "crawled_on", "left").select("crawled_on", F.coalesce("archives", F.array().cast("array<string>")).alias("archives"))
+    with ThreadPoolExecutor(LOADS_AT_ONCE) as pool:
+        for block in batched(sorted(todo.collect()), 8 * LOADS_AT_ONCE):
+            append_table(spark.createDataFrame(list(pool.map(load, block)), log_schema), log_path)
+    return loads.select(F.col("crawled_on").alias("crawl_date"), F.col("archive").alias("title"), F.col("since").cast("date").alias("previous_crawl"), F.coalesce("n", F.lit(0)).alias("n_rows"))

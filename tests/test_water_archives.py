@@ -95,3 +95,22 @@ def test_history_replays_every_crawl(spark, data_root, folder, tmp_path):
     log = spark.read.parquet(str(tmp_path / "load_log")).orderBy("loaded_at").collect()
     assert [r.loaded_at.date() for r in log] == sorted(pages)
     assert water.water_load_history(spark, data_dir, str(tmp_path)).count() == 0  # everything is logged
+
+
+def test_history_of_many_crawls_takes_few_jobs(spark, odd, tmp_path):
+    """Made-up listing pages: one archive is updated every other day; every tenth page lists nothing."""
+    for name in ("water_samples", "locations", "location_aliases"):
+        os.symlink(os.path.join(odd, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    archive = clean_rows(*(read_table(spark, odd, n) for n in ("water_samples", "locations", "location_aliases")), keep=["archive"]).first().archive
+    days = [dt.date(2024, 1, 1) + dt.timedelta(k) for k in range(60)]
+    card = '<div class="border border-gray-default overflow-auto"><h4>%s</h4><p>Mis à jour le %d %s 2024</p></div>'
+    updated = [day - dt.timedelta(k % 2) for k, day in enumerate(days)]
+    pages = [(k, f"https://example.org/?crawl={day}", "" if k % 10 == 4 else card % (archive, u.day, ("janvier", "février")[u.month - 1])) for k, (day, u) in enumerate(zip(days, updated, strict=True))]
+    spark.createDataFrame(pages, "page_id bigint, url string, html string").write.parquet(str(tmp_path / "resource_pages.parquet"))
+    jobs = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+    before = jobs()
+    found = water.water_load_history(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert jobs() - before < 3 * len(days)
+    wanted = [(days[k], k and days[k - 1] or None) for k in range(60) if k % 2 == 0 and k % 10 != 4]
+    assert sorted((r.crawl_date, r.previous_crawl) for r in found if r.previous_crawl) == wanted[1:] and len(found) == len(wanted)
+    assert spark.read.parquet(str(tmp_path / "out/load_log")).count() == len(days)
