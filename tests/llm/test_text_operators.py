@@ -159,10 +159,11 @@ def test_mix_stays_within_its_bounds(docs):
     assert sorted(map(str, mixing.mix_sources(docs).collect())) == sorted(map(str, rows))
 
 
-def test_drawn_blocks_are_not_broadcast(docs):
-    mix = mixing.mix_sources(docs)
-    mix.collect()
-    plan = mix._jdf.queryExecution().executedPlan().toString()  # the joins as they ran
+@pytest.mark.parametrize("mix", [mixing.mix_sources, mixing.mixed_documents])
+def test_drawn_blocks_are_not_broadcast(docs, mix):
+    mixed = mix(docs)
+    mixed.collect()
+    plan = mixed._jdf.queryExecution().executedPlan().toString()  # the joins as they ran
     joins = set(re.findall(r"(\w+Join) \[key#\d+, block#\d+L?\]", plan))
     assert joins == {"SortMergeJoin"}
 
