@@ -171,9 +171,15 @@ def longest_prefix(tables: list[Sequence[int]], budget: int) -> int:
     return chars
 
 
-def _counted(batches: Iterator[pa.RecordBatch], tokenizer_json: str, limit: int) -> Iterator[pa.RecordBatch]:
+@lru_cache(1)
+def _counter_and_memo(tokenizer_json: str) -> tuple[PrefixCounter, PieceMemo]:
+    """A counter and the counts of pieces, kept from one task to the next in the same Python process."""
     counter = PrefixCounter(tokenizer_json)
-    memo = PieceMemo(counter.tables, max_chars=4_000_000)
+    return counter, PieceMemo(counter.tables, max_chars=4_000_000)
+
+
+def _counted(batches: Iterator[pa.RecordBatch], tokenizer_json: str, limit: int) -> Iterator[pa.RecordBatch]:
+    counter, memo = _counter_and_memo(tokenizer_json)
     for batch in batches:
         ids, texts = batch.column(0), batch.column(1).to_pylist()
         for a, b in runs_of_texts(texts):

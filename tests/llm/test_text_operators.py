@@ -268,3 +268,17 @@ def test_quotations_from_elsewhere_stay(spark):
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert shingle_join.similar_documents(none).count() == mixing.mix_sources(none).count() == host_rules.judge_documents(none).count() == 0
+
+
+def test_token_counts_are_kept_between_tasks(monkeypatch):
+    import pyarrow as pa
+
+    with open(os.path.join(TOKENIZERS, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        model = f.read()
+    counted, tables = [], prefix_counts.PrefixCounter.tables
+    monkeypatch.setattr(prefix_counts.PrefixCounter, "tables", lambda self, pieces: counted.extend(pieces) or tables(self, pieces))
+    prefix_counts._counter_and_memo.cache_clear()
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["one two three", "two three four"]})
+    first, second = (next(prefix_counts._counted(iter([batch]), model, 2)) for _ in range(2))
+    prefix_counts._counter_and_memo.cache_clear()
+    assert first == second and len(counted) == len(set(counted)) > 0
